@@ -61,18 +61,19 @@ def postal_codes_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def history_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet history exists at ``path``.
+    """Whether a table exists at ``path``.
 
-    Only a missing path counts as "no history yet"; every other read error is
-    raised, so a broken table is never mistaken for a first run.
+    Only a missing path counts as "no history yet"; a path that exists but
+    cannot be read raises later, so a broken table is never mistaken for a
+    first run.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return False
-        raise
-    return True
+    return path_exists(spark, path)
