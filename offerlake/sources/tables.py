@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
+from offerlake.session import configure
 
 OFFER_HISTORY = "offer_history"
 RESULT_PAGES = "result_pages"
@@ -22,6 +23,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table; the session gets the pipeline's settings (UTC instants) first."""
+    configure(spark)
     return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
 
 
