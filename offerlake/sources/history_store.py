@@ -131,6 +131,7 @@ class HistoryStore:
         (
             rows.hint("rebalance", schemas.PARTITION_COLUMN)
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy(schemas.PARTITION_COLUMN)
             .parquet(path)
         )
