@@ -25,7 +25,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; the session gets the pipeline's settings (UTC instants) first."""
     configure(spark)
-    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name))
 
 
 def offer_history(spark: SparkSession, root: str) -> DataFrame:
