@@ -41,6 +41,7 @@ def model_build(
     if materialize:
         base = work_dir or scratch_dir(spark, "build")
         build.materialize_staging(f"{base}/stg_offers")
+        build.materialize_dimensions(f"{base}/dimensions")
     return build
 
 

@@ -68,6 +68,7 @@ def build_and_publish(
     work = scratch_dir(spark, "build")
     build = ModelBuild.from_root(spark, root, parse_as_of(as_of))
     build.materialize_staging(f"{work}/stg_offers")
+    build.materialize_dimensions(f"{work}/dimensions")
     report, _ = check_and_publish(build, work, target or f"{work}/published", severities)
     return report
 
@@ -93,5 +94,6 @@ def daily_refresh(
     load_run(store, pages, keys, run_id, work)
     build = ModelBuild(spark, store.read(), tables.postal_codes(spark, root), parse_as_of(as_of))
     build.materialize_staging(f"{work}/stg_offers")
+    build.materialize_dimensions(f"{work}/dimensions")
     check_and_publish(build, work, target or f"{work}/published")
     return build.metric_region_daily

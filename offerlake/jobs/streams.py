@@ -179,6 +179,7 @@ def region_daily_metric(
     def rebuild(version: int) -> None:
         build = ModelBuild(spark, store.read(), postal, as_of)
         build.materialize_staging(f"{work}/stg_offers/v-{version}")
+        build.materialize_dimensions(f"{work}/dimensions/v-{version}")
         metric.write(build.metric_region_daily, version)
 
     if metric.latest_version() is None:

@@ -104,6 +104,22 @@ class ModelBuild:
         self.__dict__["stg_offers"] = staged
         return staged
 
+    def materialize_dimensions(self, path: str) -> None:
+        """Write the postal lookup and the dimensions once, small Parquet tables under ``path``.
+
+        Besides sharing them between the mart, the metric and the checks, this
+        gives the planner their measured file size: a dimension under the
+        broadcast threshold is broadcast from the start, a larger one falls
+        back to a sort-merge join.
+        """
+        for name in DIMENSION_NAMES:
+            self.model(name).write.mode("overwrite").parquet(f"{path}/{name}")
+        for name in MODEL_NAMES:
+            if name not in ("stg_offers",) + DIMENSION_NAMES:
+                self.__dict__.pop(name, None)
+        for name in DIMENSION_NAMES:
+            self.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+
     def model(self, name: str) -> DataFrame:
         """A model by its published name."""
         if name not in MODEL_NAMES:
@@ -124,3 +140,10 @@ MODEL_NAMES = (
     "mart_offers",
     "metric_region_daily",
 )
+
+DIMENSION_NAMES = (
+    "stg_postal_codes",
+    "dim_qualifications",
+    "dim_sectors",
+    "dim_locations",
+)
