@@ -32,9 +32,11 @@ def model_build(
 ) -> ModelBuild:
     """A build over the tables in ``root``.
 
-    With ``materialize`` the staged offers are written once (under
-    ``work_dir`` or a new shared scratch folder) so that jobs reading several
-    models shuffle the history only once.
+    With ``materialize`` the staged offers and the dimensions are written once
+    (under ``work_dir`` or a new shared scratch folder) so that jobs reading
+    several models shuffle the history only once.  The mart and metric are not
+    written: checks read one to three of their columns, which costs less than
+    writing all of them.
     """
     configure(spark)
     build = ModelBuild.from_root(spark, root, parse_as_of(as_of))

@@ -104,6 +104,19 @@ class ModelBuild:
         self.__dict__["stg_offers"] = staged
         return staged
 
+    def materialize(self, names: tuple[str, ...], path: str) -> None:
+        """Write the named models once as Parquet under ``path`` and use the written tables.
+
+        Models downstream of them are rebuilt on the written tables on next use.
+        """
+        for name in names:
+            self.model(name).write.mode("overwrite").parquet(f"{path}/{name}")
+        position = max(MODEL_NAMES.index(n) for n in names)
+        for name in MODEL_NAMES[position + 1:]:
+            self.__dict__.pop(name, None)
+        for name in names:
+            self.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+
     def materialize_dimensions(self, path: str) -> None:
         """Write the postal lookup and the dimensions once, small Parquet tables under ``path``.
 
@@ -112,13 +125,7 @@ class ModelBuild:
         broadcast threshold is broadcast from the start, a larger one falls
         back to a sort-merge join.
         """
-        for name in DIMENSION_NAMES:
-            self.model(name).write.mode("overwrite").parquet(f"{path}/{name}")
-        for name in MODEL_NAMES:
-            if name not in ("stg_offers",) + DIMENSION_NAMES:
-                self.__dict__.pop(name, None)
-        for name in DIMENSION_NAMES:
-            self.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+        self.materialize(DIMENSION_NAMES, path)
 
     def model(self, name: str) -> DataFrame:
         """A model by its published name."""
