@@ -258,11 +258,10 @@ FROM (SELECT rome_code, region_name, count(*) AS offers,
              count(*) FILTER (WHERE is_hard_to_fill) AS hard_to_fill,
              CAST(sum(coalesce(number_of_positions, 0)) AS BIGINT) AS positions
       FROM {_OFFERS_ONCE} GROUP BY ALL) g
-JOIN (SELECT rome_code, region_name, rome_label FROM (
-        SELECT rome_code, region_name, rome_label, count(*) AS n FROM {_OFFERS_ONCE} GROUP BY ALL)
-      QUALIFY row_number() OVER (PARTITION BY rome_code, region_name
-                                 ORDER BY (rome_label IS NULL), n DESC, rome_label) = 1) b
-  ON b.rome_code IS NOT DISTINCT FROM g.rome_code AND b.region_name IS NOT DISTINCT FROM g.region_name
+LEFT JOIN (SELECT rome_code, rome_label FROM (
+        SELECT rome_code, rome_label, count(*) AS n FROM {_OFFERS_ONCE} GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY rome_code ORDER BY (rome_label IS NULL), n DESC, rome_label) = 1) b
+  ON b.rome_code IS NOT DISTINCT FROM g.rome_code
 """
 )
 

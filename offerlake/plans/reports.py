@@ -126,19 +126,20 @@ def top_employers(offers: DataFrame, k: int = 10) -> DataFrame:
 
 
 def occupation_by_region(offers: DataFrame) -> DataFrame:
-    grouped = with_best_label(
-        offers,
-        ["rome_code", "region_name"],
-        "rome_label",
-        "rome_label_best",
-        {
-            "offers": F.count(F.lit(1)),
-            "hard_to_fill": F.count_if(F.col("is_hard_to_fill")),
-            "positions": F.sum(F.coalesce(F.col("number_of_positions"), F.lit(0))),
-        },
+    """Offers, hard-to-fill offers and positions per (occupation, region).
+
+    The label is the occupation code's most frequent non-NULL label over all
+    its offers (every region), so one code reads the same on every row.
+    """
+    counts = offers.groupBy("rome_code", "region_name").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_if(F.col("is_hard_to_fill")).alias("hard_to_fill"),
+        F.sum(F.coalesce(F.col("number_of_positions"), F.lit(0))).cast("long").alias("positions"),
     )
-    return grouped.select(
-        "rome_code", "region_name", F.col("rome_label_best").alias("rome_label"), "offers", "hard_to_fill", "positions"
+    labels = most_frequent(offers, "rome_code", "rome_label", "code_label")
+    joined = counts.join(labels, counts["rome_code"].eqNullSafe(labels["rome_code"]), "left")
+    return joined.select(
+        counts["rome_code"], "region_name", F.col("code_label").alias("rome_label"), "offers", "hard_to_fill", "positions"
     )
 
 
