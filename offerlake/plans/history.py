@@ -28,14 +28,21 @@ LIST_FIELDS = ("competences", "formations", "langues", "permis", "qualitesProfes
 
 
 def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """A 128-bit digest of whole rows (two 64-bit hashes over every column, nested values included).
-
-    Equal rows have equal digests; two different rows share one with a
-    probability near 2^-128, so counting distinct digests counts distinct rows
-    while shuffling 16 bytes per row instead of the row itself.
+    """A 128-bit digest of whole rows, nested values and NULL positions included.
+
+    Spark's column hashes skip NULLs, so rows that differ only in which field
+    is NULL would hash alike.  The row is therefore rendered as JSON first
+    (a NULL field is left out, so its position shows in the text) and the
+    text is hashed twice with different prefixes.  Equal rows have equal
+    digests; two different rows share one with a probability near 2^-128, so
+    counting distinct digests counts distinct rows while shuffling 16 bytes
+    per row instead of the row itself.
     """
-    cols = [F.col(c) for c in (columns or df.columns)]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("offerlake"), *reversed(cols)).alias("h2"))
+    text = F.to_json(F.struct(*[F.col(c) for c in (columns or df.columns)]))
+    return F.struct(
+        F.xxhash64(text).alias("h1"),
+        F.xxhash64(F.concat(F.lit("#"), text)).alias("h2"),
+    )
 
 
 def version_stats(history: DataFrame) -> DataFrame:

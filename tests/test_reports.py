@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from offerlake.jobs import reports
@@ -85,3 +87,20 @@ def test_age_quantiles_within_rank_bound(spark, request, folder):
             target = math.ceil(q * len(values))
             lo, hi = max(1, target - slack), min(len(values), target + slack)
             assert values[lo - 1] <= value <= values[hi - 1]
+
+
+def test_repeats_tell_null_positions_apart(spark):
+    """Rows that differ only in which field is NULL are not repeats of each other."""
+    from offerlake.plans.history import partition_stats
+
+    rows = [
+        ("A", "2024-01-01T00:00:00Z", None, "x", {"a": None, "b": 1.0}, "75"),
+        ("A", "2024-01-01T00:00:00Z", "x", None, {"a": None, "b": 1.0}, "75"),
+        ("A", "2024-01-01T00:00:00Z", "x", None, {"a": 1.0, "b": None}, "75"),
+        ("A", "2024-01-01T00:00:00Z", "x", None, {"a": 1.0, "b": None}, "75"),
+    ]
+    df = spark.createDataFrame(
+        rows, "id string, dateCreation string, p string, q string, s struct<a:double,b:double>, departement_recherche string"
+    ).withColumn("date_creation", F.to_date(F.lit("2024-01-01")))
+    stats = partition_stats(df).first()
+    assert (stats.rows, stats.repeated_rows) == (4, 1)
