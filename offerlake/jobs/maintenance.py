@@ -39,21 +39,22 @@ def distinct_versions(history: DataFrame, affected: DataFrame) -> DataFrame:
     return clean.unionByName(repeated)
 
 
-def rewrite_history(spark: SparkSession, history_path: str) -> DataFrame:
+def rewrite_history(spark: SparkSession, history_path: str, affected: DataFrame | None = None) -> DataFrame:
     """Rewrite, in place, the partitions of a day-partitioned history that hold repeats.
 
     Dynamic partition overwrite replaces only those partitions; every other
-    partition is not touched.  Returns the affected partitions.
+    partition is not touched.  ``affected`` may be given when already known.
+    Returns the affected partitions.
     """
     configure(spark)
     history = spark.read.parquet(history_path)
-    affected = partitions_with_repeats(history)
-    affected_path = f"{history_path}/_rewrite/affected"
-    affected.write.mode("overwrite").parquet(affected_path)
-    affected = spark.read.parquet(affected_path)
+    if affected is None:
+        affected_path = f"{history_path}/_rewrite/affected"
+        partitions_with_repeats(history).write.mode("overwrite").parquet(affected_path)
+        affected = spark.read.parquet(affected_path)
     deduped = history.join(affected, KEY, "left_semi").dropDuplicates()
     staged = f"{history_path}/_rewrite/rows"
-    deduped.write.mode("overwrite").partitionBy(KEY).parquet(staged)
+    deduped.hint("rebalance", KEY).write.mode("overwrite").partitionBy(KEY).parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -68,16 +69,18 @@ def rewrite_without_repeats(spark: SparkSession, root: str, work: str | None = N
     """Distinct versions of the history with their copy counts, and a rewritten partitioned copy.
 
     The history is first laid out by creation day under ``work`` (the table
-    this job maintains); the partitions with repeats are then rewritten.
+    this job maintains); the partitions with repeats, found once with row
+    digests, are then rewritten.
     """
     configure(spark)
     work = work or scratch_dir(spark, "dedup")
     source = tables.offer_history(spark, root)
-    result = distinct_versions(source, partitions_with_repeats(source))
+    partitions_with_repeats(source).write.mode("overwrite").parquet(f"{work}/affected")
+    affected = spark.read.parquet(f"{work}/affected")
     target = f"{work}/history"
-    source.write.mode("overwrite").partitionBy(KEY).parquet(target)
-    rewrite_history(spark, target)
-    return result.select(*OUTPUT)
+    source.hint("rebalance", KEY).write.mode("overwrite").partitionBy(KEY).parquet(target)
+    rewrite_history(spark, target, affected)
+    return distinct_versions(source, affected).select(*OUTPUT)
 
 
 HISTORY_DEDUP_REWRITE_SQL = """
