@@ -29,12 +29,14 @@ def model_build(
     as_of: dt.datetime | str | None = None,
     materialize: bool = False,
     work_dir: str | None = None,
+    dimensions: bool = True,
 ) -> ModelBuild:
     """A build over the tables in ``root``.
 
     With ``materialize`` the staged offers and the dimensions are written once
     (under ``work_dir`` or a new shared scratch folder) so that jobs reading
-    several models shuffle the history only once.  The mart and metric are not
+    several models shuffle the history only once (``dimensions=False`` skips
+    the dimensions for jobs that do not join them).  The mart and metric are not
     written: checks read one to three of their columns, which costs less than
     writing all of them.
     """
@@ -43,7 +45,8 @@ def model_build(
     if materialize:
         base = work_dir or scratch_dir(spark, "build")
         build.materialize_staging(f"{base}/stg_offers")
-        build.materialize_dimensions(f"{base}/dimensions")
+        if dimensions:
+            build.materialize_dimensions(f"{base}/dimensions")
     return build
 
 

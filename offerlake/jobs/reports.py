@@ -83,13 +83,13 @@ def contract_type_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_demand_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Current offers asking for each skill, per region."""
-    build = model_build(spark, root, materialize=True)
+    build = model_build(spark, root, materialize=True, dimensions=False)
     return reports.skill_demand_by_region(build.stg_offers, build.stg_postal_codes, build.dim_skills)
 
 
 def top_skills_per_rome(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k skills most often requested for each occupation code."""
-    build = model_build(spark, root, materialize=True)
+    build = model_build(spark, root, materialize=True, dimensions=False)
     return reports.top_skills_per_rome(build.stg_offers, build.dim_skills, k)
 
 

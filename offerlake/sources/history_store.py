@@ -99,8 +99,11 @@ class HistoryStore:
 
         marks = []
         if self.base is not None and history_exists(self.spark, self.base):
-            row = self.spark.read.parquet(self.base).agg(F.max(parse_instant("dateCreation"))).first()
-            marks.append(row[0])
+            if not hasattr(self, "_base_mark"):
+                # The base table is read-only: scan its one column once per store.
+                row = self.spark.read.parquet(self.base).agg(F.max(parse_instant("dateCreation"))).first()
+                self._base_mark = row[0]
+            marks.append(self._base_mark)
         commits = self.commits()
         if commits is not None:
             marks.append(commits.agg(F.max("last_creation")).first()[0])
