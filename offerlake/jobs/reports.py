@@ -113,6 +113,11 @@ def skill_cooccurrence(spark: SparkSession, root: str, min_offers: int = 20) ->
     return reports.skill_cooccurrence(model_build(spark, root).stg_offers, min_offers)
 
 
+def salary_by_rome(spark: SparkSession, root: str) -> DataFrame:
+    """Per occupation code: offers with a readable salary and approximate median monthly bounds."""
+    return reports.salary_by_rome(model_build(spark, root).stg_offers)
+
+
 def offer_age_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Approximate median and 90th-percentile offer age per region."""
     return reports.offer_age_quantiles(_located_offers(spark, root, as_of))

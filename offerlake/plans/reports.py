@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.salary import monthly_salary
 from offerlake.operators import most_frequent, top_k_per_group
 
 
@@ -273,3 +274,21 @@ def postal_code_ambiguity(raw_postal: DataFrame, postal: DataFrame) -> DataFrame
     ambiguous = grouped.where((F.col("towns") > 1) | (F.col("departments") > 1) | (F.col("regions") > 1))
     kept = postal.select("postal_code", F.col("region_name").alias("kept_region"), F.col("city_name").alias("kept_city"))
     return ambiguous.join(kept, on="postal_code", how="left")
+
+
+def salary_by_rome(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per occupation code: offers, offers with a readable salary, approximate median bounds.
+
+    Salaries are monthly gross amounts parsed from the free-text label; the
+    medians come from a bounded quantile summary per group (rank error at
+    most ``with_salary / accuracy``).
+    """
+    parsed = staged.where(F.col("rome_code").isNotNull()).withColumn(
+        "__pay", monthly_salary(F.col("salary_label"), F.col("work_duration_label"))
+    )
+    return parsed.groupBy("rome_code").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count("__pay.low").alias("with_salary"),
+        F.percentile_approx("__pay.low", 0.5, accuracy).alias("median_monthly_low"),
+        F.percentile_approx("__pay.high", 0.5, accuracy).alias("median_monthly_high"),
+    )
