@@ -68,3 +68,23 @@ def test_daily_refresh_publishes_metric_over_history_plus_run(spark, small):
     assert store.read().count() == tables.offer_history(spark, small).count() + sum(
         1 for _ in (store.read(with_batch=True).where("batch IS NOT NULL").collect())
     )
+
+
+def test_new_fields_are_merged_into_the_history(spark):
+    """A run whose offers carry an undeclared field adds it; earlier rows read it as NULL."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    work = tempfile.mkdtemp(prefix="drift-")
+    ingest.load_all_runs(spark, root, store_root=work)
+    store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
+    history = store.read(with_batch=True)
+    delivered = {
+        (r.run_id, r.field) for r in ingest.schema_drift(spark, root).collect()
+    }
+    new_fields = {f for _, f in delivered} - set(tables.offer_history(spark, root).columns)
+    assert new_fields and new_fields <= set(history.columns)
+    types = dict(history.dtypes)
+    assert types["nombrePostes"] == "bigint" and types["lieuTravail"].startswith("struct<")
+    for field in new_fields:
+        carriers = {run for run, f in delivered if f == field}
+        filled = {r.batch for r in history.where(f"`{field}` IS NOT NULL").select("batch").distinct().collect()}
+        assert filled <= carriers
