@@ -71,16 +71,14 @@ def load_run(
 ) -> dict:
     """Gate one run and, if it passes, append its windowed offers to ``store`` as batch ``run_id``.
 
-    Returns the gate row and the cap audit summary; only these small rows
-    reach the driver.  A run already committed is not loaded twice.
+    Returns the gate row (with the number of keys that reached the offer
+    cap); only this small row reaches the driver.  A run already committed
+    is not loaded twice.
     """
     spark = store.spark
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
     gate = plan.run_gate(run_pages, keys, max_failed_ratio).first()
-    audit = plan.key_status(run_pages, keys).agg(
-        F.count_if("capped").alias("capped_keys"), F.count_if("failed").alias("failed_keys")
-    ).first()
-    summary = {"run_id": run_id, "passed": bool(gate and gate.passed), "gate": gate, "audit": audit, "rows": 0}
+    summary = {"run_id": run_id, "passed": bool(gate and gate.passed), "gate": gate, "rows": 0}
     if not summary["passed"] or run_id in store.committed_batches():
         return summary
     cursor = cursor_from(store.last_creation())
@@ -126,7 +124,7 @@ def cap_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_gate(spark: SparkSession, root: str, max_failed_ratio: float = 0.0) -> DataFrame:
     """Per landed run: whether it may be loaded."""
     pages, keys = _pages_and_keys(spark, root)
-    return plan.run_gate(pages, keys, max_failed_ratio)
+    return plan.run_gate(pages, keys, max_failed_ratio).drop("capped_keys")
 
 
 def watermark(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:

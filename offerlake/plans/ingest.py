@@ -51,16 +51,33 @@ def decode(pages: DataFrame) -> DataFrame:
     )
 
 
-def scanned(pages: DataFrame) -> DataFrame:
-    """The requests a key's page scan reads: up to its first final page, below offset 3000."""
-    requests = decode(landed_requests(pages))
+def _with_scan_flag(requests: DataFrame) -> DataFrame:
+    """Mark the requests a key's page scan reads: up to its first final page, below offset 3000."""
     scan = Window.partitionBy("run_id", "departement")
     first_final = F.min(F.when(F.col("final"), F.col("range_start"))).over(scan)
     marked = requests.withColumn("__first_final", first_final)
-    return marked.where(
-        (F.col("range_start") < OFFER_CAP)
-        & (F.col("__first_final").isNull() | (F.col("range_start") <= F.col("__first_final")))
-    ).drop("__first_final")
+    read = (F.col("range_start") < OFFER_CAP) & (
+        F.col("__first_final").isNull() | (F.col("range_start") <= F.col("__first_final"))
+    )
+    return marked.withColumn("read", read).drop("__first_final")
+
+
+def scanned(pages: DataFrame) -> DataFrame:
+    """The requests a key's page scan reads: up to its first final page, below offset 3000."""
+    return _with_scan_flag(decode(landed_requests(pages))).where(F.col("read")).drop("read")
+
+
+def key_stats(pages: DataFrame) -> DataFrame:
+    """Per landed (run, key): whether any request failed, and the offers its scan read.
+
+    One pass: requests are deduplicated, classified and scanned with a window
+    on (run, key), and the aggregate reuses that partitioning.
+    """
+    marked = _with_scan_flag(decode(landed_requests(pages)))
+    return marked.groupBy("run_id", "departement").agg(
+        F.max(F.col("failed").cast("int")).alias("any_failed"),
+        F.sum(F.when(F.col("read"), F.col("offer_count")).otherwise(F.lit(0))).cast("long").alias("offers"),
+    )
 
 
 def offer_elements(pages: DataFrame) -> DataFrame:
@@ -94,22 +111,20 @@ def run_times(pages: DataFrame) -> DataFrame:
     return pages.groupBy("run_id").agg(cut_to_second(F.min("fetched_at")).alias("run_time"))
 
 
+def _key_list(keys: DataFrame):
+    """The search keys as one sorted array (a scalar subquery over the fixed key table)."""
+    return keys.agg(F.array_sort(F.collect_set("departement"))).scalar()
+
+
 def key_status(pages: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per (landed run, search key): offers read, cap reached, failure.
 
     Every run is expected to request every search key, so the grid is every
-    run with the full key list (a scalar subquery over the fixed key table),
-    not only the keys that landed.
+    run with the full key list, not only the keys that landed.
     """
-    key_list = keys.agg(F.array_sort(F.collect_set("departement"))).scalar()
-    grid = landed_requests(pages).select("run_id").distinct().select(
-        "run_id", F.explode(key_list).alias("departement")
-    )
-    requested = landed_requests(pages).groupBy("run_id", "departement").agg(
-        F.max((F.col("status") >= FIRST_FAILED_STATUS).cast("int")).alias("any_failed")
-    )
-    offers = scanned(pages).groupBy("run_id", "departement").agg(F.sum("offer_count").alias("offers"))
-    joined = grid.join(requested, ["run_id", "departement"], "left").join(offers, ["run_id", "departement"], "left")
+    stats = key_stats(pages)
+    grid = stats.select("run_id").distinct().select("run_id", F.explode(_key_list(keys)).alias("departement"))
+    joined = grid.join(stats, ["run_id", "departement"], "left")
     offers_col = F.coalesce(F.col("offers"), F.lit(0)).cast("long")
     return joined.select(
         "run_id",
@@ -123,27 +138,30 @@ def key_status(pages: DataFrame, keys: DataFrame) -> DataFrame:
 def run_gate(pages: DataFrame, keys: DataFrame, max_failed_ratio: float = 0.0) -> DataFrame:
     """One row per landed run: expected and failed keys, offers read, and whether it may load.
 
-    Only keys of the key table count; a landed request for an unknown key
-    neither fails nor rescues a run.
+    A key failed when the run has no request for it or a failed one, so the
+    failed count is the expected count minus the keys requested cleanly; no
+    run x key grid is needed.  Offers count every landed key's scan.  Only
+    keys of the key table count; a landed request for an unknown key neither
+    fails nor rescues a run.  ``capped_keys`` counts expected keys whose scan
+    reached the offer cap.
     """
     expected = keys.select(F.count(F.lit(1))).scalar()
-    status = key_status(pages, keys)
-    per_run = status.groupBy("run_id").agg(
-        F.count_if(F.col("failed")).cast("long").alias("failed_keys"),
-        F.sum("offers").cast("long").alias("all_key_offers"),
+    listed = F.array_contains(_key_list(keys), F.col("departement"))
+    per_run = key_stats(pages).groupBy("run_id").agg(
+        F.count_if(listed & (F.col("any_failed") == 0)).alias("clean_keys"),
+        F.count_if(listed & (F.col("offers") >= OFFER_CAP)).alias("capped_keys"),
+        F.sum("offers").cast("long").alias("offers"),
     )
-    offers = scanned(pages).groupBy("run_id").agg(F.sum("offer_count").cast("long").alias("offers"))
-    runs = landed_requests(pages).select("run_id").distinct()
-    gate = runs.join(per_run, "run_id", "left").join(offers, "run_id", "left")
-    ratio = F.col("failed_keys") / expected
-    offers_col = F.coalesce(F.col("offers"), F.lit(0)).cast("long")
-    return gate.select(
+    failed = (expected - F.col("clean_keys")).cast("long")
+    ratio = (failed / expected).cast("double")
+    return per_run.select(
         "run_id",
         expected.cast("long").alias("expected_keys"),
-        F.coalesce(F.col("failed_keys"), expected).cast("long").alias("failed_keys"),
-        F.coalesce(ratio, F.lit(1.0)).cast("double").alias("failed_ratio"),
-        offers_col.alias("offers"),
-        ((F.coalesce(ratio, F.lit(1.0)) <= F.lit(max_failed_ratio)) & (offers_col > 0)).alias("passed"),
+        failed.alias("failed_keys"),
+        ratio.alias("failed_ratio"),
+        "offers",
+        ((ratio <= F.lit(max_failed_ratio)) & (F.col("offers") > 0)).alias("passed"),
+        F.col("capped_keys").cast("long").alias("capped_keys"),
     )
 
 
