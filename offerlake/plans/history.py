@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake import schemas
 from offerlake.functions import parse_instant, utc_day
@@ -31,17 +32,22 @@ def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
     """A 128-bit digest of whole rows, nested values and NULL positions included.
 
     Spark's column hashes skip NULLs, so rows that differ only in which field
-    is NULL would hash alike.  The row is therefore rendered as JSON first
-    (a NULL field is left out, so its position shows in the text) and the
-    text is hashed twice with different prefixes.  Equal rows have equal
-    digests; two different rows share one with a probability near 2^-128, so
-    counting distinct digests counts distinct rows while shuffling 16 bytes
-    per row instead of the row itself.
+    is NULL would hash alike.  Each column therefore contributes a NULL flag,
+    and nested columns (structs, lists) are hashed through their JSON text,
+    where a NULL inside them stays visible.  Scalar columns, long texts
+    included, are hashed directly.  Two hashes with different prefixes give
+    128 bits: equal rows have equal digests, two different rows share one
+    with a probability near 2^-128, so counting distinct digests counts
+    distinct rows while shuffling 16 bytes per row instead of the row.
     """
-    text = F.to_json(F.struct(*[F.col(c) for c in (columns or df.columns)]))
+    names = columns or df.columns
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    values = [F.to_json(F.col(n)) if isinstance(types[n], nested) else F.col(n) for n in names]
+    flags = F.concat_ws("", *[F.when(F.col(n).isNull(), F.lit("1")).otherwise(F.lit("0")) for n in names])
     return F.struct(
-        F.xxhash64(text).alias("h1"),
-        F.xxhash64(F.concat(F.lit("#"), text)).alias("h2"),
+        F.xxhash64(flags, *values).alias("h1"),
+        F.xxhash64(F.lit("#"), flags, *reversed(values)).alias("h2"),
     )
 
 
