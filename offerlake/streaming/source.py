@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake import schemas
 from offerlake.session import configure
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+from offerlake.sources.tables import is_directory
 
 
 def landed_pages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,7 +20,7 @@ def landed_pages(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schemas.PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
