@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from offerlake import schemas
 from offerlake.functions import iso_z_text, parse_instant
 from offerlake.plans import ingest as plan
-from offerlake.plans.models import conform, latest_version_order
+from offerlake.plans.models import latest_version_order
 from offerlake.operators import first_per_key
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
@@ -68,6 +68,7 @@ def load_run(
     run_id: int,
     work: str,
     max_failed_ratio: float = 0.0,
+    allow_empty: bool = False,
 ) -> dict:
     """Gate one run and, if it passes, append its windowed offers to ``store`` as batch ``run_id``.
 
@@ -77,9 +78,9 @@ def load_run(
     """
     spark = store.spark
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-    gate = plan.run_gate(run_pages, keys, max_failed_ratio).first()
+    gate = plan.run_gate(run_pages, keys, max_failed_ratio, allow_empty).first()
     summary = {"run_id": run_id, "passed": bool(gate and gate.passed), "gate": gate, "rows": 0}
-    if not summary["passed"] or run_id in store.committed_batches():
+    if not summary["passed"] or gate.offers == 0 or run_id in store.committed_batches():
         return summary
     cursor = cursor_from(store.last_creation())
     elements = plan.accepted_offers(pages, keys, run_id, cursor)

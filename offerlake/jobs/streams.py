@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from offerlake import schemas
 from offerlake.jobs.common import parse_as_of
 from offerlake.jobs.ingest import load_run, run_order
-from offerlake.plans import models
 from offerlake.plans.build import ModelBuild
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables

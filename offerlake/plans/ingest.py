@@ -135,7 +135,9 @@ def key_status(pages: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def run_gate(pages: DataFrame, keys: DataFrame, max_failed_ratio: float = 0.0) -> DataFrame:
+def run_gate(
+    pages: DataFrame, keys: DataFrame, max_failed_ratio: float = 0.0, allow_empty: bool = False
+) -> DataFrame:
     """One row per landed run: expected and failed keys, offers read, and whether it may load.
 
     A key failed when the run has no request for it or a failed one, so the
@@ -143,7 +145,7 @@ def run_gate(pages: DataFrame, keys: DataFrame, max_failed_ratio: float = 0.0) -
     run x key grid is needed.  Offers count every landed key's scan.  Only
     keys of the key table count; a landed request for an unknown key neither
     fails nor rescues a run.  ``capped_keys`` counts expected keys whose scan
-    reached the offer cap.
+    reached the offer cap.  A run without offers fails unless ``allow_empty``.
     """
     expected = keys.select(F.count(F.lit(1))).scalar()
     listed = F.array_contains(_key_list(keys), F.col("departement"))
@@ -160,7 +162,7 @@ def run_gate(pages: DataFrame, keys: DataFrame, max_failed_ratio: float = 0.0) -
         failed.alias("failed_keys"),
         ratio.alias("failed_ratio"),
         "offers",
-        ((ratio <= F.lit(max_failed_ratio)) & (F.col("offers") > 0)).alias("passed"),
+        ((ratio <= F.lit(max_failed_ratio)) & ((F.col("offers") > 0) | F.lit(allow_empty))).alias("passed"),
         F.col("capped_keys").cast("long").alias("capped_keys"),
     )
 

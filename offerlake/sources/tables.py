@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake import schemas
 from offerlake.session import configure
 
 OFFER_HISTORY = "offer_history"
