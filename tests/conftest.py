@@ -13,11 +13,12 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
+from offerlake.session import build_session
+
+# Collected timestamps are rendered in the process time zone; results are UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from offerlake.session import build_session  # noqa: E402
-
 TABLES = ("offer_history", "result_pages", "postal_codes", "search_keys")
 
 
