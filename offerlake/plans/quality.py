@@ -139,30 +139,63 @@ def _summary(model: str, column: str, check: str, failures: Column) -> list[Colu
     ]
 
 
+def _model_failures(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
+    """(model, column, check, failures) for a model's not-null, unique and expression checks.
+
+    One pass when the model has no uniqueness check; otherwise the model is
+    grouped once by its unique key, with the NULL and expression counts
+    carried as partial sums, and a single global aggregate finishes all of
+    its checks together.
+    """
+    counted = [c for c in checks if c.check in ("not_null", "expression")]
+    unique = [c for c in checks if c.check == "unique"]
+
+    def failing(c: Check) -> Column:
+        if c.check == "not_null":
+            return F.col(c.column).isNull()
+        return ~F.coalesce(F.expr(c.predicate), F.lit(True))
+
+    if unique:
+        key = unique[0].column
+        grouped = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("__rows"), *[F.count_if(failing(c)).alias(f"f{i}") for i, c in enumerate(counted)]
+        )
+        totals = grouped.agg(
+            *[F.sum(f"f{i}").alias(f"f{i}") for i in range(len(counted))],
+            F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias("u"),
+        )
+        cells = [(c, F.col(f"f{i}")) for i, c in enumerate(counted)] + [(unique[0], F.col("u"))]
+    else:
+        totals = df.agg(*[F.count_if(failing(c)).alias(f"f{i}") for i, c in enumerate(counted)])
+        cells = [(c, F.col(f"f{i}")) for i, c in enumerate(counted)]
+    rows = F.array(
+        *[
+            F.struct(F.lit(c.column).alias("column"), F.lit(c.check).alias("check"), value.cast("long").alias("failures"))
+            for c, value in cells
+        ]
+    )
+    result = totals.select(F.lit(model).alias("model"), F.inline(rows))
+    for c in unique[1:]:
+        repeated = repeated_values(df, c.model, c.column)
+        result = result.unionByName(repeated.agg(*_summary(c.model, c.column, "unique", F.count(F.lit(1)))))
+    return result
+
+
 def check_failures(build: ModelBuild, checks: Sequence[Check]) -> DataFrame:
-    """(model, column, check, failures) for every check, one aggregate per model and kind."""
+    """(model, column, check, failures) for every check: one or two aggregates per model."""
     parts: list[DataFrame] = []
-    by_model: dict[str, list[str]] = {}
+    per_model: dict[str, list[Check]] = {}
     for c in checks:
-        if c.check == "not_null":
-            by_model.setdefault(c.model, []).append(c.column)
-    for model, columns in by_model.items():
-        parts.append(
-            null_counts(build.model(model), model, columns).select(
-                "model", "column", F.lit("not_null").alias("check"), "failures"
-            )
-        )
+        if c.check in ("not_null", "unique", "expression"):
+            per_model.setdefault(c.model, []).append(c)
+    for model, model_checks in per_model.items():
+        parts.append(_model_failures(build.model(model), model, model_checks))
     for c in checks:
         df = build.model(c.model)
-        if c.check == "unique":
-            repeated = repeated_values(df, c.model, c.column)
-            parts.append(repeated.agg(*_summary(c.model, c.column, "unique", F.count(F.lit(1)))))
-        elif c.check == "relationships":
+        if c.check == "relationships":
             parent_model, parent_column = c.parent
             bad = orphans(df, c.column, build.model(parent_model), parent_column)
             parts.append(bad.agg(*_summary(c.model, c.column, "relationships", F.count(F.lit(1)))))
-        elif c.check == "expression":
-            parts.append(df.agg(*_summary(c.model, c.column, "expression", expression_failures(df, c.predicate))))
         elif c.check == "accepted_values":
             bad = df.where(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)))
             parts.append(bad.agg(*_summary(c.model, c.column, "accepted_values", F.count(F.lit(1)))))
