@@ -311,8 +311,9 @@ run_times AS (SELECT run_id, date_trunc('second', min(fetched_at) AT TIME ZONE '
 key_status AS (
   SELECT r.run_id, k.departement, coalesce(o.offers, 0) AS offers, coalesce(o.offers, 0) >= 3000 AS capped,
          (q.any_failed IS NULL OR q.any_failed) AS failed
-  FROM (SELECT DISTINCT run_id FROM requests) r
-  CROSS JOIN search_keys k
+  FROM (SELECT run_id, unnest((SELECT list(departement) FROM search_keys)) AS departement
+        FROM (SELECT DISTINCT run_id FROM requests)) k
+  JOIN (SELECT DISTINCT run_id FROM requests) r USING (run_id)
   LEFT JOIN (SELECT run_id, departement, bool_or(status >= 400) AS any_failed FROM requests GROUP BY ALL) q
     ON q.run_id = r.run_id AND q.departement = k.departement
   LEFT JOIN (SELECT run_id, departement, sum(offer_count) AS offers FROM scanned GROUP BY ALL) o

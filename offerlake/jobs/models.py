@@ -185,15 +185,15 @@ LEFT JOIN dim_locations l ON f.postal_code = l.postal_code
 LEFT JOIN dim_sectors s ON f.naf_id = s.naf_id
 """
 
-# Calendar 2024-01-01 .. the build day (2025-07-01), crossed with the known regions.
+# Calendar 2024-01-01 .. the build day (2025-07-01) for every known region.
 METRIC_REGION_DAILY_SELECT = """
 SELECT CAST(day(c.date) AS BIGINT) AS day, CAST(month(c.date) AS BIGINT) AS month,
        CAST(weekofyear(c.date) AS BIGINT) AS iso_week, CAST(year(c.date) AS BIGINT) AS year,
        r.region_name, CAST(coalesce(n.nb, 0) AS BIGINT) AS nb_offers
-FROM (SELECT DISTINCT region_name FROM stg_postal_codes) r
-CROSS JOIN (
-  SELECT CAST(d AS DATE) AS date
-  FROM generate_series(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY) AS t(d)) c
+FROM (
+  SELECT region_name, CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY)) AS DATE) AS date
+  FROM (SELECT DISTINCT region_name FROM stg_postal_codes)) c
+JOIN (SELECT DISTINCT region_name FROM stg_postal_codes) r USING (region_name)
 LEFT JOIN (
   SELECT CAST(created_at AS DATE) AS date, region_name, count(job_offer_id) AS nb
   FROM mart_offers WHERE region_name IS NOT NULL GROUP BY ALL) n

@@ -452,8 +452,9 @@ METRIC_REGION_WEEKLY_SQL = over_models(
 SELECT CAST(yearweek(w.week_start) // 100 AS BIGINT) AS iso_year,
        CAST(weekofyear(w.week_start) AS BIGINT) AS iso_week, w.week_start, r.region_name,
        CAST(coalesce(n.nb, 0) AS BIGINT) AS nb_offers
-FROM (SELECT DISTINCT region_name FROM stg_postal_codes) r
-CROSS JOIN {_WEEKS} w
+FROM (SELECT region_name, unnest((SELECT list(week_start) FROM {_WEEKS})) AS week_start
+      FROM (SELECT DISTINCT region_name FROM stg_postal_codes)) w
+JOIN (SELECT DISTINCT region_name FROM stg_postal_codes) r USING (region_name)
 LEFT JOIN (SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS week_start, region_name,
                   count(job_offer_id) AS nb
            FROM mart_offers
@@ -467,9 +468,11 @@ LEFT JOIN (SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS
 METRIC_DEPARTMENT_DAILY_SQL = over_models(
     """
 SELECT c.date, d.department_code, CAST(coalesce(n.nb, 0) AS BIGINT) AS nb_offers
-FROM (SELECT DISTINCT department_code FROM stg_postal_codes WHERE department_code IS NOT NULL) d
-CROSS JOIN (SELECT CAST(x AS DATE) AS date
-            FROM generate_series(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY) AS t(x)) c
+FROM (SELECT department_code,
+             CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY)) AS DATE) AS date
+      FROM (SELECT DISTINCT department_code FROM stg_postal_codes WHERE department_code IS NOT NULL)) c
+JOIN (SELECT DISTINCT department_code FROM stg_postal_codes WHERE department_code IS NOT NULL) d
+  USING (department_code)
 LEFT JOIN (SELECT CAST(created_at AS DATE) AS date, department_code, count(job_offer_id) AS nb
            FROM mart_offers WHERE department_code IS NOT NULL GROUP BY ALL) n
   ON n.date = c.date AND n.department_code = d.department_code
