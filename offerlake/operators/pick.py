@@ -23,10 +23,28 @@ def _cols(names: str | Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key group under ``order`` (one row per key)."""
-    window = Window.partitionBy(*_cols(key)).orderBy(*order)
-    return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+def first_per_key(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[Column],
+    tie_break: Column | None = None,
+) -> DataFrame:
+    """The first row of each key group under ``order`` (one row per key).
+
+    With ``tie_break``, rows still tied under ``order`` are settled by that
+    expression (smallest first), so the pick does not depend on input order
+    or partitioning.  It is evaluated only for keys that still have several
+    candidates, after the shuffle, on the same partitioning.
+    """
+    by_key = Window.partitionBy(*_cols(key))
+    if tie_break is None:
+        ranked = df.withColumn(_RANK, F.row_number().over(by_key.orderBy(*order)))
+        return ranked.where(F.col(_RANK) == 1).drop(_RANK)
+    tied = df.withColumn(_RANK, F.rank().over(by_key.orderBy(*order))).where(F.col(_RANK) == 1)
+    tied = tied.withColumn("__ties", F.count(F.lit(1)).over(by_key))
+    settle = F.when(F.col("__ties") > 1, tie_break)
+    picked = tied.withColumn(_RANK, F.row_number().over(by_key.orderBy(settle.asc_nulls_last())))
+    return picked.where(F.col(_RANK) == 1).drop(_RANK, "__ties")
 
 
 def top_k_per_group(

@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 
 from offerlake import schemas
 from offerlake.functions import parse_instant, utc_day
-from offerlake.plans.models import as_of_literal, conform, latest_version_order
-from offerlake.operators import first_per_key
+from offerlake.plans.models import as_of_literal, conform, latest_versions
 
 # Raw fields whose completeness is tracked per partition; list fields also
 # report how often they hold an empty list.
@@ -145,7 +144,7 @@ def state_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     created = parse_instant("dateCreation")
     updated = parse_instant("dateActualisation")
     visible = history.where((created <= at_lit) & (updated.isNull() | (updated <= at_lit)))
-    current = first_per_key(visible, "id", latest_version_order())
+    current = latest_versions(visible)
     return current.select(
         "id",
         parse_instant("dateCreation").alias("created_at"),
@@ -158,7 +157,7 @@ def state_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
 
 def location_coverage(history: DataFrame, postal: DataFrame) -> DataFrame:
     """Per search key of the current versions: postal code, known code and geolocation coverage."""
-    current = first_per_key(history, "id", latest_version_order()).select(
+    current = latest_versions(history).select(
         schemas.SEARCH_KEY_COLUMN,
         F.col("lieuTravail.codePostal").alias("postal_code"),
         F.col("lieuTravail.latitude").alias("lat"),
@@ -177,7 +176,7 @@ def location_coverage(history: DataFrame, postal: DataFrame) -> DataFrame:
 
 def offers_by_department(history: DataFrame, postal: DataFrame) -> DataFrame:
     """Current offers per département: by workplace (postal lookup) and by search key."""
-    current = first_per_key(history, "id", latest_version_order()).select(
+    current = latest_versions(history).select(
         "id", schemas.SEARCH_KEY_COLUMN, F.col("lieuTravail.codePostal").alias("postal_code")
     )
     by_workplace = (

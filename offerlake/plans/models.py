@@ -56,8 +56,20 @@ def latest_version_order() -> list[Column]:
 
 
 def latest_versions(history: DataFrame) -> DataFrame:
-    """One raw row per offer id: its current version."""
-    return first_per_key(history, "id", latest_version_order())
+    """One raw row per offer id: its current version.
+
+    Versions tied on every ordering key are equally current; among them the
+    one with the smallest digest of the fields staging reads is kept, so the
+    result never depends on how the history is split or ordered.
+    """
+    return first_per_key(history, "id", latest_version_order(), tie_break=staged_source_digest())
+
+
+def staged_source_digest() -> Column:
+    """A digest of the raw fields the staged row is built from (NULL positions included)."""
+    sources = sorted({source for _, source in _STAGED if source} | {"lieuTravail.latitude", "lieuTravail.longitude", "dateCreation", "dateActualisation"})
+    text = F.to_json(F.struct(*[F.col(source).alias(f"f{i}") for i, source in enumerate(sources)]))
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.concat(F.lit("#"), text)).alias("h2"))
 
 
 # Staged column name, raw source expression.
