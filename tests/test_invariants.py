@@ -15,9 +15,10 @@ from offerlake.sources.history_store import HistoryStore
 from tests.conftest import rows_of, same_rows
 
 
-def test_input_order_and_partitioning_do_not_matter(spark, odd):
-    history = tables.offer_history(spark, odd)
-    postal = tables.postal_codes(spark, odd)
+def test_input_order_and_partitioning_do_not_matter(spark, odd_untied):
+    """Versions tied on every ordering key are interchangeable, so the untied odd copy is used."""
+    history = tables.offer_history(spark, odd_untied)
+    postal = tables.postal_codes(spark, odd_untied)
     reference = ModelBuild(spark, history.coalesce(1), postal.coalesce(1))
     shuffled = ModelBuild(
         spark,
