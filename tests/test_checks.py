@@ -37,3 +37,30 @@ def test_suite_has_36_checks_and_an_error_severity_shows(spark, small):
     flagged = rows[("mart_offers", "postal_code", "relationships")]
     assert flagged.severity == "error"
     assert flagged.status == ("pass" if flagged.failures == 0 else "error")
+
+
+def test_unexpected_codes_are_reported_exactly(spark):
+    from offerlake.plans import quality
+
+    staged = spark.createDataFrame(
+        [("CDI",), ("cdi",), ("CDI ",), ("XXX",), ("XXX",), (None,)], "contract_type_code string"
+    )
+    found = {
+        (r.value, r.occurrences)
+        for r in quality.outside_values(staged, "contract_type_code", checks.CONTRACT_TYPES).collect()
+    }
+    assert found == {("cdi", 1), ("CDI ", 1), ("XXX", 2)}
+
+
+def test_freshness_of_an_empty_history_warns(spark):
+    import datetime as dt
+
+    from offerlake.plans import quality
+
+    empty = spark.createDataFrame([], "dateCreation string, date_creation date")
+    row = quality.freshness(empty, dt.datetime(2025, 7, 1, 8)).first()
+    assert row.newest_created is None and row.newest_partition is None and row.age_hours is None
+    assert row.status == "warn"
+    fresh = spark.createDataFrame([("2025-06-30T20:00:00.500Z", dt.date(2025, 6, 30))], "dateCreation string, date_creation date")
+    row = quality.freshness(fresh, dt.datetime(2025, 7, 1, 8)).first()
+    assert abs(row.age_hours - (12 - 0.5 / 3600)) < 1e-9 and row.status == "pass"
