@@ -104,3 +104,8 @@ def test_repeats_tell_null_positions_apart(spark):
     ).withColumn("date_creation", F.to_date(F.lit("2024-01-01")))
     stats = partition_stats(df).first()
     assert (stats.rows, stats.repeated_rows) == (4, 1)
+
+
+def test_state_as_of_another_instant(spark, small):
+    sql = reports.OFFERS_STATE_AS_OF_SQL.replace("TIMESTAMP '2025-03-01 00:00:00'", "TIMESTAMP '2024-10-15 12:30:00'")
+    same_rows(rows_of(reports.offers_state_as_of(spark, small, at="2024-10-15T12:30:00Z")), oracle(sql, small))
