@@ -10,6 +10,7 @@ scores every text.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,7 +27,9 @@ from offerlake.llm.shingles import word_bytes
 FIT_ROWS = 20_000
 PREFIX_BYTES = (4, 5, 6, 7, 8, 10)
 MIN_SUPPORT = 5
-MIN_PRECISION = 0.6
+# A word must be so many times more frequent in toxic texts, and beyond chance.
+MIN_RATIO = 10
+MIN_SIGNIFICANCE = 25.0
 MAX_VOTERS = 256
 PATTERNS = ("!!", "$$$", "###", " | ")
 EM_ROUNDS = 20
@@ -48,13 +51,18 @@ def _beginnings(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in PREFIX_BYTES if len(w) >= n}
 
 
+def voters(beginnings: list[str]) -> int:
+    """Number of voters: words, patterns, and one that fires with any of the words."""
+    return len(beginnings) + len(PATTERNS) + 1
+
+
 class Voters:
     """Which voters fire on a text."""
 
     def __init__(self, beginnings: list[str]) -> None:
         import ahocorasick
 
-        self.size = len(beginnings) + len(PATTERNS)
+        self.size = voters(beginnings)
         self.offset = len(beginnings)
         self.automaton = ahocorasick.Automaton()
         for k, word in enumerate(beginnings):
@@ -69,20 +77,28 @@ class Voters:
                 fired[k] = 1
         for k, pattern in enumerate(PATTERNS):
             fired[self.offset + k] = pattern in (text or "")
+        fired[-1] = fired[: self.offset].any()
         return fired
 
 
+def _significance(in_toxic: int, in_clean: int, share: float) -> float:
+    """Log-likelihood ratio of a word's use against the share of toxic texts."""
+    n = in_toxic + in_clean
+    clean = in_clean * math.log(in_clean / (n * (1 - share))) if in_clean else 0.0
+    return 2 * (in_toxic * math.log(in_toxic / (n * share)) + clean)
+
+
 def _select(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> list[str]:
-    """Beginnings typical of toxic texts; a longer one only if no shorter one does as well."""
-    balance = max(clean, 1) / max(toxic, 1)
+    """Beginnings typical of toxic texts; a longer one only if it tells clearly more than its own beginning."""
+    share = toxic / (toxic + clean)
     chosen: dict[str, float] = {}
     for word, in_toxic, in_clean in sorted(counts, key=lambda c: (len(c[0]), c[0])):
-        precision = in_toxic * balance / (in_toxic * balance + in_clean + 1)
+        typical = in_toxic * clean >= MIN_RATIO * (in_clean + 0.5) * toxic
+        score = _significance(in_toxic, in_clean, share)
         shorter = max((chosen.get(word[:n], 0.0) for n in range(1, len(word))), default=0.0)
-        if precision >= MIN_PRECISION and precision > shorter + 0.02:
-            chosen[word] = precision
-    support = {word: in_toxic for word, in_toxic, _ in counts}
-    return sorted(sorted(chosen, key=lambda w: (-support[w] * chosen[w], w))[:MAX_VOTERS])
+        if typical and score >= MIN_SIGNIFICANCE and score > shorter * 1.1:
+            chosen[word] = score
+    return sorted(sorted(chosen, key=lambda w: (-chosen[w], w))[:MAX_VOTERS])
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -104,7 +120,7 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return q
 
 
-def train_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, float]:
+def train_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 0.3) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps."""
     x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
     w = np.zeros(x.shape[1])
@@ -149,13 +165,13 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     beginnings = _select([tuple(r) for r in frequent if r.word], toxic, clean) if toxic else []
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voters = Voters(beginnings)
+        panel = Voters(beginnings)
         for batch in batches:
-            fired = [voters.votes(t).tobytes() for t in batch["text"].to_pylist()]
+            fired = [panel.votes(t).tobytes() for t in batch["text"].to_pylist()]
             yield pa.record_batch([pa.array(fired, pa.binary()), batch["toxic"]], names=["votes", "toxic"])
 
     rows = labelled.mapInArrow(vote, "votes binary, toxic int").collect()
-    size = len(beginnings) + len(PATTERNS)
+    size = voters(beginnings)
     if not rows:
         return ToxicityModel([], np.zeros(size), 0.0)
     votes = np.frombuffer(b"".join(bytes(r.votes) for r in rows), dtype=np.uint8).reshape(len(rows), size)
@@ -168,9 +184,9 @@ def toxicity_score(model: ToxicityModel, text: str = "text"):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        voters = Voters(model.beginnings)
+        panel = Voters(model.beginnings)
         for texts in batches:
-            logits = np.array([model.weights @ voters.votes(t) + model.bias for t in texts], dtype=float)
+            logits = np.array([model.weights @ panel.votes(t) + model.bias for t in texts], dtype=float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
 
     return score(F.col(text))
