@@ -11,7 +11,9 @@ partitions, and memory holds the open sequences only.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,9 +25,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 OPEN_SEQUENCES = 32
 TOKEN_BYTES = 4
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
-PLAIN_MARKS = (".", ",", ";", ":", "!", "?")
+# A worker remembers the ids of between one and two times so many words.
+CACHED_WORDS = 300_000
+MARKS = (".", ",", ";", ":", "!", "?")
 
 PIECE_TYPE = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 PIECE_SCHEMA = pa.schema(
@@ -33,10 +35,6 @@ PIECE_SCHEMA = pa.schema(
 )
 
 
-def as_bytes(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(TOKEN_BYTES, "little") for i in ids)
-
-
 class Piece(NamedTuple):
     doc_id: int | None
     start: int
@@ -52,42 +50,51 @@ class Piece(NamedTuple):
         return self._replace(tokens=head), self._replace(start=self.start + at, tokens=tail)
 
 
-class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins characters across a space or line feed.
+class WordTokenizer(dict):
+    """Ids of texts by a tokenizer that lower-cases and never joins letters with anything else.
 
-    Such a tokenizer gives each part between them the same ids wherever it stands, so a part is
-    encoded once and then looked up.
+    Such a tokenizer gives a word the same ids wherever it stands.  The dictionary remembers the
+    words met lately: once it is full it starts anew and takes over what is asked for again.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.ids: dict[str, bytes] = {}
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new parts; plain ASCII words skip the normaliser, which would only lower-case them."""
-        tokenize, rest = self.tokenizer.model.tokenize, []
-        for part in parts:
-            word, mark = (part[:-1], part[-1]) if part[-1:] in PLAIN_MARKS else (part, "")
-            if word.isascii() and word.isalpha():
-                tokens = tokenize(word.lower()) + (tokenize(mark) if mark else [])
-                self.ids[part] = as_bytes(t.id for t in tokens)
+        self.model = self.tokenizer.model
+        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.id_bytes = [i.to_bytes(TOKEN_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(part)
+        if ids is None:
+            if part.isalpha():
+                plain = part if part.isascii() else self.letters.pre_tokenize_str(part)[0][0]
+                ids = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(plain)])
+            elif part[-1:] in MARKS and part[:-1].isalpha():
+                ids = self[part[:-1]] + self[part[-1]]
             else:
-                rest.append(part)
-        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.ids[part] = as_bytes(encoded.ids)
+                ids = b"".join([self.id_bytes[i] for i in self.tokenizer.encode(part, add_special_tokens=False).ids])
+        self[part] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.ids.__getitem__, parts))
-        except KeyError:
-            if len(self.ids) > CACHED_WORDS:
-                self.ids.clear()
-            self._learn([p for p in set(parts) if p not in self.ids])
-            return b"".join(map(self.ids.__getitem__, parts))
+        """Little-endian 32-bit ids of a text, the same as the tokenizer's own."""
+        # Lower case is taken character by character, so a capital sigma never becomes a final one.
+        plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().replace("\n", " ")
+        return b"".join(map(self.__getitem__, plain.split(" ")))
+
+
+@cache
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -161,7 +168,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = tokenizer_of(tokenizer_file)
         packer = Packer(sequence_tokens, open_sequences)
         end = end_token.to_bytes(TOKEN_BYTES, "little")
         sequence_id = TaskContext.get().partitionId() << 36
