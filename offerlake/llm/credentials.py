@@ -31,8 +31,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
-URL_ENCODED = re.compile(r"""[^\s"'<>%]*(?:%[0-9A-Fa-f]{2}[^\s"'<>%]*)+""")
-ESCAPED = re.compile(r"""(?:\\u[0-9A-Fa-f]{4}[^\s\\"'<>]*)+""")
+# An encoded part takes in the plain characters before it, back to the last space or quote.
+URL_ENCODED = re.compile(r"""(?<![^\s"'<>%])[^\s"'<>%]*+(?:%[0-9A-Fa-f]{2}[^\s"'<>%]*+)+""")
+ESCAPED = re.compile(r"""(?<![^\s"'<>\\])[^\s"'<>\\]*+(?:\\u[0-9A-Fa-f]{4}[^\s"'<>\\]*+)+""")
 
 SPAN_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,plain:boolean>>"
 
