@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 READ_BYTES = 1 << 20
+MAX_TASKS = 50_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID_PREFIX = "urn:page:"
 
@@ -233,7 +234,9 @@ def read_archive(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES,
                     if rows:
                         yield _batch(rows)
 
-    return ranges.repartition("file", "start").mapInArrow(run, RECORD_TYPE)
+    # A fixed number of partitions: rows this small would otherwise be merged into a single task.
+    tasks = min(max(ranges.count(), 1), MAX_TASKS)
+    return ranges.repartition(tasks, "file", "start").mapInArrow(run, RECORD_TYPE)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
