@@ -1,4 +1,4 @@
-"""Readers of the four raw tables kept under one root folder.
+"""Readers of the raw tables kept under one root folder.
 
 Each table is a Parquet dataset ``<root>/<name>.parquet``.  Readers return
 lazy DataFrames; projections and filters applied later reach the Parquet scan.
@@ -15,6 +15,7 @@ OFFER_HISTORY = "offer_history"
 RESULT_PAGES = "result_pages"
 POSTAL_CODES = "postal_codes"
 SEARCH_KEYS = "search_keys"
+SWEEP_PAGES = "sweep_pages"
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,6 +38,11 @@ def result_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RESULT_PAGES)
 
 
+def sweep_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the full searches, one row per request (a request may land twice)."""
+    return read_table(spark, root, SWEEP_PAGES)
+
+
 def postal_codes(spark: SparkSession, root: str) -> DataFrame:
     """Raw postal lookup with every column as text."""
     raw = read_table(spark, root, POSTAL_CODES)
