@@ -175,8 +175,12 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     if not rows:
         return ToxicityModel([], np.zeros(size), 0.0)
     votes = np.frombuffer(b"".join(bytes(r.votes) for r in rows), dtype=np.uint8).reshape(len(rows), size)
-    weights, bias = train_linear(votes, posterior_labels(votes, np.array([r.toxic for r in rows])))
-    return ToxicityModel(beginnings, weights, bias)
+    labels = np.array([r.toxic for r in rows])
+    weights, bias = train_linear(votes, posterior_labels(votes, labels))
+    # The posterior ranks texts well but may lie low as a whole; the labels set its scale.
+    (scale,), shift = train_linear((votes @ weights + bias)[:, None], labels, ridge=1e-3)
+    scale = max(scale, 1e-3)
+    return ToxicityModel(beginnings, weights * scale, bias * scale + shift)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text"):
