@@ -103,6 +103,53 @@ def latest_offers(
     return state.current_view(snapshot.read())
 
 
+def latest_offers_in_time(
+    spark: SparkSession,
+    root: str,
+    landing: str | None = None,
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    limit: str = "72 hours",
+    disorder: str = "24 hours",
+) -> DataFrame:
+    """Current version of every landed offer, with state only for offers that can still change.
+
+    Versions fetched more than ``limit`` after the offer's creation are late: they never change
+    the result and are set aside in ``<work>/late``.  Runs must land in the order of their
+    fetches, give or take ``disorder``.  Each micro-batch stores only the offers that it changed
+    (``<work>/changes``); the result takes the best of them per offer.
+    """
+    configure(spark)
+    work = work or scratch_dir(spark, "stream-in-time")
+
+    def versions() -> DataFrame:
+        return state.dated_versions(landed_pages(spark, _landing(root, landing), max_files_per_trigger), limit)
+
+    late = (
+        versions()
+        .where("late")
+        .drop("late")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint-late")
+        .trigger(availableNow=True)
+        .start(f"{work}/late")
+    )
+    _run(late)
+    current = (
+        state.best_while_open(versions().where("NOT late"), limit, disorder)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, n: changed.write.mode("overwrite").parquet(f"{work}/changes/batch-{n}"))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(current)
+    changes = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/changes")
+    return changes.groupBy("id").agg(F.min("best").alias("best")).select(
+        "id", "best.created_at", "best.updated_at", f"best.{schemas.SEARCH_KEY_COLUMN}", "best.intitule"
+    )
+
+
 def _complete_aggregate(spark: SparkSession, aggregated: DataFrame, work: str) -> VersionedTable:
     table = VersionedTable(spark, f"{work}/result")
     query = (
@@ -278,3 +325,21 @@ QUALIFY row_number() OVER (
   ORDER BY try_cast(dateActualisation AS TIMESTAMP) DESC NULLS LAST,
            departement_recherche ASC NULLS LAST, intitule ASC NULLS LAST, dateCreation ASC NULLS LAST) = 1
 """
+
+STREAM_LATEST_IN_TIME_SQL = """
+WITH elements AS (
+  SELECT fetched_at, departement AS departement_recherche,
+         unnest(CAST(json_extract(body, '$.resultats') AS JSON[])) AS offer
+  FROM result_pages WHERE status IN (200, 206)),
+versions AS (
+  SELECT offer->>'id' AS id, try_cast(offer->>'dateCreation' AS TIMESTAMP) AS created_at,
+         try_cast(offer->>'dateActualisation' AS TIMESTAMP) AS updated_at,
+         departement_recherche, offer->>'intitule' AS intitule, CAST(fetched_at AS TIMESTAMP) AS fetched_at
+  FROM elements)
+SELECT id, created_at, updated_at, departement_recherche, intitule
+FROM versions
+WHERE id IS NOT NULL AND fetched_at <= created_at + INTERVAL 72 HOURS
+QUALIFY row_number() OVER (
+  PARTITION BY id
+  ORDER BY updated_at DESC NULLS LAST, departement_recherche, intitule ASC NULLS LAST, created_at) = 1
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake import schemas
 from offerlake.functions import parse_instant, utc_day
@@ -79,6 +80,53 @@ def current_view(state: DataFrame) -> DataFrame:
     )
 
 
+def dated_versions(requests: DataFrame, limit: str) -> DataFrame:
+    """Offer versions with both instants parsed; ``late`` if fetched more than ``limit`` after creation.
+
+    A version without a creation instant is late too.  Elements without an id are left out.
+    """
+    names = ("id", "dateCreation", "dateActualisation", "intitule")
+    elements = plan.decode(requests).where(F.col("ok")).select(
+        "fetched_at", F.col("departement").alias(schemas.SEARCH_KEY_COLUMN), F.explode("offers").alias("offer")
+    )
+    versions = plan.parse_offers(elements, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    created = parse_instant("dateCreation")
+    in_time = F.col("fetched_at") <= created + F.expr(f"INTERVAL {limit}")
+    return versions.where("id IS NOT NULL").select(
+        "id",
+        created.alias("created_at"),
+        parse_instant("dateActualisation").alias("updated_at"),
+        schemas.SEARCH_KEY_COLUMN,
+        "intitule",
+        "fetched_at",
+        (~F.coalesce(in_time, F.lit(False))).alias("late"),
+    )
+
+
+def best_while_open(versions: DataFrame, limit: str, disorder: str) -> DataFrame:
+    """Best version per offer and creation instant; the state of an offer ends when it can no longer change.
+
+    The watermark follows the creations seen, none counted later than its own fetch.  A version
+    in time was created at most ``limit`` before its fetch, so the watermark passes an offer only
+    after the last fetch that may still change it, given that fetches arrive at most ``disorder``
+    out of order.
+    """
+    best = F.struct(
+        F.coalesce(-F.unix_micros("updated_at"), F.lit(LONG_MAX)).alias("recency"),
+        schemas.SEARCH_KEY_COLUMN,
+        F.col("intitule").isNull().alias("untitled"),
+        "intitule",
+        "created_at",
+        "updated_at",
+    )
+    return (
+        versions.withColumn("opened", F.least("created_at", "fetched_at"))
+        .withWatermark("opened", f"{limit} {disorder}")
+        .groupBy("id", "opened")
+        .agg(F.min(best).alias("best"))
+    )
+
+
 def key_progress(requests: DataFrame) -> DataFrame:
     """Per (run, key): requests, offers, last offset, failure, and whether a final page arrived."""
     decoded = plan.decode(requests)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+import json
 import tempfile
 
 import duckdb
 import pytest
 
+from offerlake import schemas
 from offerlake.jobs import ingest, streams
 from offerlake.plans.build import ModelBuild
 from offerlake.sources import tables
@@ -53,6 +55,38 @@ def test_latest_resumes(spark, small, landing):
     same_rows(rows_of(result), oracle(streams.STREAM_LATEST_SQL, small))
 
 
+def test_latest_in_time_keeps_state_of_open_offers_only(spark, tmp_path):
+    """Made-up pages, one file a day: edits in time count, late ones are set aside, closed offers leave the state."""
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+
+    def land(day: int, *offers: tuple[str, int, int]) -> None:
+        body = json.dumps(
+            {
+                "resultats": [
+                    {"id": i, "dateCreation": f"2025-06-{c:02d}T07:00:00Z", "dateActualisation": f"2025-06-{u:02d}T07:30:00Z"}
+                    for i, c, u in offers
+                ]
+            }
+        )
+        row = (day, day, "75", 0, 200, dt.datetime(2025, 6, day, 8), body)
+        spark.createDataFrame([row], schemas.PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+
+    def latest() -> dict:
+        found = streams.latest_offers_in_time(spark, "", landing=landing, work=work, max_files_per_trigger=1)
+        return {r.id: (r.created_at.day, r.updated_at.day) for r in found.collect()}
+
+    land(1, ("A", 1, 1), ("B", 1, 1))
+    assert latest() == {"A": (1, 1), "B": (1, 1)}
+    land(3, ("A", 1, 3), ("C", 3, 3))
+    assert latest() == {"A": (1, 3), "B": (1, 1), "C": (3, 3)}
+    land(9, ("B", 1, 9), ("D", 9, 9))
+    land(10, ("A", 10, 10))
+    assert latest() == {"A": (10, 10), "B": (1, 1), "C": (3, 3), "D": (9, 9)}
+    assert [r.id for r in spark.read.parquet(f"{work}/late").collect()] == ["B"]
+    kept = spark.read.format("statestore").load(f"{work}/checkpoint").select("key.id").collect()
+    assert sorted(r.id for r in kept) == ["A", "D"]
+
+
 def test_status_and_per_key_counts_resume(spark, small, landing):
     status_work = tempfile.mkdtemp(prefix="status-")
     key_work = tempfile.mkdtemp(prefix="perkey-")

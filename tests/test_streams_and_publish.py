@@ -10,6 +10,7 @@ from tests.conftest import oracle, rows_of, same_rows
 CASES = [
     (streams.append_pages, streams.STREAM_APPEND_SQL),
     (streams.latest_offers, streams.STREAM_LATEST_SQL),
+    (streams.latest_offers_in_time, streams.STREAM_LATEST_IN_TIME_SQL),
     (streams.run_status, streams.STREAM_RUN_STATUS_SQL),
     (streams.offers_per_key_daily, streams.STREAM_OFFERS_PER_KEY_DAILY_SQL),
     (maintenance.rewrite_without_repeats, maintenance.HISTORY_DEDUP_REWRITE_SQL),
