@@ -86,6 +86,8 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text, the same as the tokenizer's own."""
+        if "\u0130" in text:  # in lower case it has a mark that normalising its word again could move
+            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         # Lower case is taken character by character, so a capital sigma never becomes a final one.
         plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().replace("\n", " ")
         return b"".join(map(self.__getitem__, plain.split(" ")))
