@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MIN_SCORE = 0.6
 PATTERN_SCORE, CHECK_SCORE, CONTEXT_SCORE = 0.5, 0.3, 0.2
 CONTEXT_CHARS = 40
+# Spans are gathered in chunks of so many matches: appending them to one long array one by one would copy it each time.
+CHUNK = 512
 
 SPAN_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
@@ -109,10 +111,23 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         found = F.when(accepted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.cast("int").alias("at"), found.cast(SPAN_TYPE).alias("found"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_TYPE).alias("found"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, first, step, lambda s: s["found"])).otherwise(
-        F.array().cast(SPAN_TYPE)
-    )
+    none = F.array().cast(SPAN_TYPE)
+
+    def gathered(pairs: Column) -> Column:
+        def chunk(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), none.alias("found"))
+            return F.aggregate(
+                F.slice(pairs, first, F.lit(CHUNK)),
+                start,
+                step,
+                lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(CHUNK)), start, chunk, lambda s: s["found"])
+
+    # As the element of an array the pairs are computed once, not again for every chunk.
+    return F.when(F.size(matches) > 0, F.transform(F.array(pairs), gathered)[0]).otherwise(none)
 
 
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
