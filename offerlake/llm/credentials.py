@@ -3,7 +3,7 @@
 A worklist holds texts still to scan, at first the document itself.  Each is searched for
 assignments (``assign``), access key ids (``access``) and long hexadecimal strings (``hex``);
 parts of it that are URL, Unicode-escape or base64 encoded or compressed are decoded and join
-the worklist, unless the same text was seen before.  A finding inside a decoded part is
+the worklist, unless the same part gave that text before.  A finding inside a decoded part is
 reported with the span that the outermost encoded part takes in the document.
 """
 
@@ -87,23 +87,38 @@ def _decoded_parts(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int,
             yield m.start(), m.end(), inner
 
 
-def find_credentials(text: str | None) -> list[tuple[int, int, int, bool]]:
-    """(start, rank of the kind, end, found without decoding), ordered, each span and kind once."""
-    found: dict[tuple[int, int, int], bool] = {}
-    seen = {text}
-    work: list[tuple[str, tuple[int, int] | None]] = [(text, None)] if text else []
+def _kinds_inside(text: str) -> set[int]:
+    """Ranks of the kinds found in a decoded text and in everything encoded in it."""
+    kinds: set[int] = set()
+    seen, work = {text}, [text]
     while work:
-        layer, outer = work.pop()
+        layer = work.pop()
         runs = list(LONG_RUN.finditer(layer))
-        for start, rank, end in _plain_matches(layer, runs):
-            if outer is None:
-                found[start, rank, end] = True
-            else:
-                found.setdefault((outer[0], rank, outer[1]), False)
-        for start, end, inner in _decoded_parts(layer, runs):
+        kinds.update(rank for _, rank, _ in _plain_matches(layer, runs))
+        for _, _, inner in _decoded_parts(layer, runs):
             if inner not in seen:
                 seen.add(inner)
-                work.append((inner, outer or (start, end)))
+                work.append(inner)
+    return kinds
+
+
+def find_credentials(text: str | None) -> list[tuple[int, int, int, bool]]:
+    """(start, rank of the kind, end, found without decoding), ordered, each span and kind once."""
+    if not text:
+        return []
+    runs = list(LONG_RUN.finditer(text))
+    found = dict.fromkeys(_plain_matches(text, runs), True)
+    inside: dict[str, set[int]] = {}  # a part that the text repeats is searched once and reported everywhere
+    decoded = []
+    for start, end, inner in _decoded_parts(text, runs):
+        if inner not in inside:
+            inside[inner] = _kinds_inside(inner)
+        decoded += [(start, -end, rank) for rank in inside[inner]]
+    reported = [0] * len(KINDS)
+    for start, minus_end, rank in sorted(decoded):
+        if -minus_end > reported[rank]:  # else it lies in a wider part with the same finding
+            reported[rank] = -minus_end
+            found.setdefault((start, rank, -minus_end), False)
     return sorted((*span, plain) for span, plain in found.items())
 
 
