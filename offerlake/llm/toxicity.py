@@ -47,7 +47,7 @@ def _normal(text: str | None) -> str:
 
 
 def _beginnings(text: str | None) -> set[str]:
-    words = set(_normal(text).split())
+    words = set(_normal(text).split(" "))  # other white space may be part of a letter here
     return {w[:n] for w in words for n in PREFIX_BYTES if len(w) >= n}
 
 
