@@ -5,7 +5,7 @@
 
 ``JOB`` is ``<module>.<function>`` of ``offerlake.jobs`` (for example ``models.region_daily_metric``
 or ``checks.check_suite``).  ``--param name=value`` passes keyword parameters as text.  The
-result is written as Parquet to ``--output`` when given, otherwise its first rows are shown.
+result is written as Parquet to the new folder ``--output`` when given, otherwise its first rows are shown.
 With ``spark-submit``, ship the package (``--py-files``) and run this module's file.
 """
 
@@ -22,7 +22,7 @@ def run(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function> in offerlake.jobs")
     parser.add_argument("--root", required=True, help="folder holding the raw Parquet tables")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
@@ -35,7 +35,7 @@ def run(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"offerlake {args.job}")
     result = job(spark, args.root, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

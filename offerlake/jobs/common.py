@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.plans.build import ModelBuild
 from offerlake.plans.models import DEFAULT_AS_OF
 from offerlake.session import configure, scratch_dir
+from offerlake.streaming.versioned import VersionedTable
 
 
 def parse_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
@@ -51,6 +52,5 @@ def model_build(
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` in full and return what was written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Make ``df`` the newest version of the table at ``path`` and return what was written."""
+    return VersionedTable(df.sparkSession, path).write(df)

@@ -8,6 +8,7 @@ every field the pages deliver, and appended as one committed batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from offerlake.operators import first_per_key
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
 from offerlake.sources.history_store import HistoryStore
+from offerlake.streaming.versioned import VersionedTable
 
 RAW_COLUMNS = ["id", "dateCreation", "dateActualisation", schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN]
 RAW_SCHEMA = T.StructType(
@@ -45,11 +47,11 @@ def cursor_from(last_creation: dt.datetime | None) -> dt.datetime | None:
 def decode_with_all_fields(spark: SparkSession, elements: DataFrame, staging: str) -> DataFrame:
     """Decode offer JSON with the declared schema plus every other field the offers carry.
 
-    The offers' text is landed once under ``staging`` so the JSON reader can
+    The offers' text is landed once in the new folder ``staging`` so the JSON reader can
     infer the delivered schema in a distributed pass; declared fields keep
     their declared types, extra fields keep the inferred ones.
     """
-    elements.select(F.col("offer").alias("value")).write.mode("overwrite").text(staging)
+    elements.select(F.col("offer").alias("value")).write.text(staging)
     inferred = spark.read.json(staging).schema
     full = schemas.merge_declared(schemas.OFFER_SCHEMA, inferred)
     return plan.parse_offers(elements, full)
@@ -84,7 +86,7 @@ def load_run(
         return summary
     cursor = cursor_from(store.last_creation())
     elements = plan.accepted_offers(pages, keys, run_id, cursor)
-    decoded = decode_with_all_fields(spark, elements, f"{work}/staging/run-{run_id}")
+    decoded = decode_with_all_fields(spark, elements, f"{work}/staging/run-{run_id}-{uuid.uuid4().hex[:12]}")
     summary["rows"] = store.append(run_id, history_rows(decoded))
     summary["cursor"] = cursor
     return summary
@@ -102,10 +104,7 @@ def _raw_view(df: DataFrame | None, spark: SparkSession) -> DataFrame:
 
 
 def _batch_rows(store: HistoryStore, batch: int) -> DataFrame:
-    path = store.batch_path(batch)
-    if batch not in store.committed_batches():
-        return _raw_view(None, store.spark)
-    return store.spark.read.option("mergeSchema", "true").parquet(path).select(*RAW_COLUMNS)
+    return _raw_view(store.batches(batch), store.spark)
 
 
 def unnest_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -269,9 +268,7 @@ def upsert_latest(
         batch = plan.parse_offers(plan.accepted_offers(pages, keys, run_id, cursor_from(store.last_creation())))
         merged = first_per_key(previous.unionByName(batch.select(*columns)), "id", latest_version_order())
     out = snapshot_root or scratch_dir(spark, "snapshots")
-    version = f"{out}/run-{run_id}"
-    merged.write.mode("overwrite").parquet(version)
-    snapshot = spark.read.parquet(version)
+    snapshot = VersionedTable(spark, out).write(merged)
     return snapshot.select(
         "id",
         parse_instant("dateCreation").alias("created_at"),

@@ -39,47 +39,28 @@ def distinct_versions(history: DataFrame, affected: DataFrame) -> DataFrame:
     return clean.unionByName(repeated)
 
 
-def rewrite_history(spark: SparkSession, history_path: str, affected: DataFrame | None = None) -> DataFrame:
-    """Rewrite, in place, the partitions of a day-partitioned history that hold repeats.
+def rewrite_history(history: DataFrame, target: str, affected: DataFrame) -> None:
+    """Write the history without exact repeats to the new folder ``target``, partitioned by day.
 
-    Dynamic partition overwrite replaces only those partitions; every other
-    partition is not touched.  ``affected`` may be given when already known.
-    Returns the affected partitions.
+    Partitions outside ``affected`` are copied as they are.  The given history is left alone;
+    readers move to the new folder once it is complete.
     """
-    configure(spark)
-    history = spark.read.parquet(history_path)
-    if affected is None:
-        affected_path = f"{history_path}/_rewrite/affected"
-        partitions_with_repeats(history).write.mode("overwrite").parquet(affected_path)
-        affected = spark.read.parquet(affected_path)
-    deduped = history.join(affected, KEY, "left_semi").dropDuplicates()
-    staged = f"{history_path}/_rewrite/rows"
-    deduped.hint("rebalance", KEY).write.mode("overwrite").partitionBy(KEY).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY)
-        .parquet(history_path)
-    )
-    return affected
+    distinct = distinct_versions(history, affected).select(history.columns)
+    distinct.hint("rebalance", KEY).write.partitionBy(KEY).parquet(target)
 
 
-def rewrite_without_repeats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def rewrite_without_repeats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Distinct versions of the history with their copy counts, and a rewritten partitioned copy.
 
-    The history is first laid out by creation day under ``work`` (the table
-    this job maintains); the partitions with repeats, found once with row
-    digests, are then rewritten.
+    The copy goes to the new folder ``target``; the partitions with repeats are found once, with
+    row digests.
     """
     configure(spark)
-    work = work or scratch_dir(spark, "dedup")
+    work = scratch_dir(spark, "dedup")
     source = tables.offer_history(spark, root)
-    partitions_with_repeats(source).write.mode("overwrite").parquet(f"{work}/affected")
+    partitions_with_repeats(source).write.parquet(f"{work}/affected")
     affected = spark.read.parquet(f"{work}/affected")
-    target = f"{work}/history"
-    source.hint("rebalance", KEY).write.mode("overwrite").partitionBy(KEY).parquet(target)
-    rewrite_history(spark, target, affected)
+    rewrite_history(source, target or f"{work}/history", affected)
     return distinct_versions(source, affected).select(*OUTPUT)
 
 

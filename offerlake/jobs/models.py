@@ -60,7 +60,7 @@ def offer_mart(
     as_of: dt.datetime | str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Build the wide reporting mart, overwrite the published table in full, return it."""
+    """Build the wide reporting mart, publish it in full as the table's newest version, return it."""
     work = scratch_dir(spark, "mart")
     build = model_build(spark, root, as_of, materialize=True, work_dir=work)
     return publish(build.mart_offers, target or f"{work}/published/mart_offers")
@@ -72,7 +72,7 @@ def region_daily_metric(
     as_of: dt.datetime | str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Build the gap-free daily regional metric, overwrite the published table, return it."""
+    """Build the gap-free daily regional metric, publish it as the table's newest version, return it."""
     work = scratch_dir(spark, "metric")
     build = model_build(spark, root, as_of, materialize=True, work_dir=work)
     return publish(build.metric_region_daily, target or f"{work}/published/metric_region_daily")

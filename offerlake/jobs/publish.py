@@ -2,7 +2,7 @@
 
 Staging, dimensions and fact are exposed as session views; mart and metric
 are written to a candidate folder first, the 36 declared checks run on that
-candidate, and the published tables are replaced only when no check of
+candidate, and the published tables get a new version only when no check of
 severity ``error`` fails.  The published tables are the checked candidate,
 not a recomputation.
 """
@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.jobs.common import parse_as_of
+from offerlake.jobs.common import parse_as_of, publish
 from offerlake.jobs.ingest import load_run, run_order
 from offerlake.plans import quality
 from offerlake.plans.build import ModelBuild
@@ -30,30 +30,24 @@ PUBLISHED_MODELS = ("mart_offers", "metric_region_daily")
 
 def check_and_publish(
     build: ModelBuild,
-    work: str,
     target: str,
     severities: dict[tuple[str, str, str], str] | None = None,
 ) -> tuple[DataFrame, bool]:
     """Candidate write, checks, conditional publish; returns (check report, published)."""
     spark = build.spark
+    candidate = scratch_dir(spark, "candidate")
     for name in VIEW_MODELS:
         build.model(name).createOrReplaceTempView(name)
     for name in PUBLISHED_MODELS:
-        path = f"{work}/candidate/{name}"
-        build.model(name).write.mode("overwrite").parquet(path)
-        build.__dict__[name] = spark.read.parquet(path)
+        build.model(name).write.parquet(f"{candidate}/{name}")
+        build.__dict__[name] = spark.read.parquet(f"{candidate}/{name}")
     checks = quality.with_severities(quality.DECLARED_CHECKS, severities)
-    report_path = f"{work}/candidate/check_report"
-    quality.suite_report(build, checks).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    report = publish(quality.suite_report(build, checks), f"{target}/check_report")
     blocked = report.where("severity = 'error' AND failures > 0").limit(1).count() > 0
     if not blocked:
         for name in PUBLISHED_MODELS:
-            build.model(name).write.mode("overwrite").parquet(f"{target}/{name}")
-        for name in PUBLISHED_MODELS:
-            build.__dict__[name] = spark.read.parquet(f"{target}/{name}")
-    report.write.mode("overwrite").parquet(f"{target}/check_report")
-    return spark.read.parquet(f"{target}/check_report"), not blocked
+            build.__dict__[name] = publish(build.model(name), f"{target}/{name}")
+    return report, not blocked
 
 
 def build_and_publish(
@@ -69,7 +63,7 @@ def build_and_publish(
     build = ModelBuild.from_root(spark, root, parse_as_of(as_of))
     build.materialize_staging(f"{work}/stg_offers")
     build.materialize_dimensions(f"{work}/dimensions")
-    report, _ = check_and_publish(build, work, target or f"{work}/published", severities)
+    report, _ = check_and_publish(build, target or f"{work}/published", severities)
     return report
 
 
@@ -93,7 +87,8 @@ def daily_refresh(
     store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
     load_run(store, pages, keys, run_id, work)
     build = ModelBuild(spark, store.read(), tables.postal_codes(spark, root), parse_as_of(as_of))
-    build.materialize_staging(f"{work}/stg_offers")
-    build.materialize_dimensions(f"{work}/dimensions")
-    check_and_publish(build, work, target or f"{work}/published")
+    models = scratch_dir(spark, "build")
+    build.materialize_staging(f"{models}/stg_offers")
+    build.materialize_dimensions(f"{models}/dimensions")
+    check_and_publish(build, target or f"{work}/published")
     return build.metric_region_daily

@@ -117,7 +117,8 @@ def latest_offers_in_time(
     Versions fetched more than ``limit`` after the offer's creation are late: they never change
     the result and are set aside in ``<work>/late``.  Runs must land in the order of their
     fetches, give or take ``disorder``.  Each micro-batch stores only the offers that it changed
-    (``<work>/changes``); the result takes the best of them per offer.
+    (``<work>/changes``); the result takes the best of them per offer, so a batch that is run
+    again changes nothing.
     """
     configure(spark)
     work = work or scratch_dir(spark, "stream-in-time")
@@ -138,13 +139,13 @@ def latest_offers_in_time(
     current = (
         state.best_while_open(versions().where("NOT late"), limit, disorder)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda changed, n: changed.write.mode("overwrite").parquet(f"{work}/changes/batch-{n}"))
+        .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(f"{work}/changes"))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(current)
-    changes = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
     return changes.groupBy("id").agg(F.min("best").alias("best")).select(
         "id", "best.created_at", "best.updated_at", f"best.{schemas.SEARCH_KEY_COLUMN}", "best.intitule"
     )
@@ -224,16 +225,17 @@ def region_daily_metric(
 
     def rebuild(version: int) -> None:
         build = ModelBuild(spark, store.read(), postal, as_of)
-        build.materialize_staging(f"{work}/stg_offers/v-{version}")
-        build.materialize_dimensions(f"{work}/dimensions/v-{version}")
+        models = scratch_dir(spark, "build")
+        build.materialize_staging(f"{models}/stg_offers")
+        build.materialize_dimensions(f"{models}/dimensions")
         metric.write(build.metric_region_daily, version)
 
     if metric.latest_version() is None:
         rebuild(-1)
 
     def apply_runs(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/landed/batch-{batch_id}")
-        pages = spark.read.schema(schemas.PAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/landed")
+        batch.write.mode("append").parquet(f"{work}/landed")
+        pages = spark.read.schema(schemas.PAGE_SCHEMA).parquet(f"{work}/landed")
         status = state.key_status_view(state.key_progress(state_unique(pages)))
         finished = status.where(F.col("complete") | F.col("failed")).select("run_id", "departement")
         expected = keys.select(F.count(F.lit(1))).scalar()

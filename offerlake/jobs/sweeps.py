@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.jobs.common import parse_as_of
+from offerlake.jobs.common import parse_as_of, publish
 from offerlake.plans import sweeps
 from offerlake.plans.build import ModelBuild
 from offerlake.session import configure, scratch_dir
@@ -33,19 +33,18 @@ def refresh_open_offers(
 ) -> DataFrame:
     """Publish the mart without withdrawn offers; return open offers per region.
 
-    Writes the list of withdrawn offers to ``<target>/withdrawn`` and overwrites
-    ``<target>/open_offers`` in full.
+    The list of withdrawn offers and the mart become the newest versions of the tables
+    ``<target>/withdrawn`` and ``<target>/open_offers``.
     """
     configure(spark)
     target = target or scratch_dir(spark, "open-offers")
-    withdrawn(spark, root).write.mode("overwrite").parquet(f"{target}/withdrawn")
-    gone = spark.read.parquet(f"{target}/withdrawn")
+    gone = publish(withdrawn(spark, root), f"{target}/withdrawn")
     build = ModelBuild.from_root(spark, root, parse_as_of(as_of))
     work = scratch_dir(spark, "build")
     build.materialize_staging(f"{work}/stg_offers")
     build.materialize_dimensions(f"{work}/dimensions")
     still_open = build.mart_offers.join(gone.selectExpr("id AS job_offer_id"), "job_offer_id", "left_anti")
-    still_open.select(build.mart_offers.columns).write.mode("overwrite").parquet(f"{target}/open_offers")
+    publish(still_open.select(build.mart_offers.columns), f"{target}/open_offers")
     return sweeps.open_offers_by_region(build.mart_offers, gone)
 
 

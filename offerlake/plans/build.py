@@ -91,13 +91,13 @@ class ModelBuild:
         return models.region_daily_metric(self.stg_postal_codes, self.mart_offers, self.as_of)
 
     def materialize_staging(self, path: str) -> DataFrame:
-        """Write ``stg_offers`` once as Parquet at ``path`` and build everything from it.
+        """Write ``stg_offers`` once as Parquet to the new folder ``path`` and build everything from it.
 
         Every model downstream of staging then scans this table with its own
         column pruning instead of repeating the latest-version shuffle over the
         whole history once per dimension.
         """
-        self.stg_offers.write.mode("overwrite").parquet(path)
+        self.stg_offers.write.parquet(path)
         staged = self.spark.read.parquet(path)
         for name in MODEL_NAMES:
             self.__dict__.pop(name, None)
@@ -110,7 +110,7 @@ class ModelBuild:
         Models downstream of them are rebuilt on the written tables on next use.
         """
         for name in names:
-            self.model(name).write.mode("overwrite").parquet(f"{path}/{name}")
+            self.model(name).write.parquet(f"{path}/{name}")
         position = max(MODEL_NAMES.index(n) for n in names)
         for name in MODEL_NAMES[position + 1:]:
             self.__dict__.pop(name, None)

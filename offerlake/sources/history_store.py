@@ -2,13 +2,13 @@
 
 Layout under ``root``::
 
-    batch=<id>/date_creation=<day>/part-*.parquet   one folder per appended batch
-    _commits/batch-<id>/part-*.json                 written after the batch's data
+    batch=<id>/attempt=<name>/date_creation=<day>/part-*.parquet   the rows of an appended batch
+    _commits/part-*.json                                           written after the batch's data
 
-A batch is visible only once its commit record exists, so a write that fails
-half-way leaves nothing readers can see, and re-running the same batch
-replaces its folder before committing again (no loss, no double rows).  An
-optional read-only base table (the history loaded before this store existed)
+A batch is visible only once its commit record exists, and the record names
+the attempt that wrote it.  A write that fails half-way leaves nothing readers
+can see, and re-running the batch writes a new attempt (no loss, no double
+rows); nothing is ever replaced or removed.  An optional read-only base table (the history loaded before this store existed)
 is read together with the committed batches.
 
 Batches may add fields or miss some; reads merge the schemas and fill NULLs.
@@ -17,6 +17,8 @@ A batch that changes the type of an existing field is rejected before writing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from offerlake import schemas
 from offerlake.sources.tables import history_exists
 
 BATCH_COLUMN = "batch"
+ATTEMPT_COLUMN = "attempt"
 
 
 class TypeChangeError(ValueError):
@@ -44,13 +47,13 @@ class HistoryStore:
         return f"{self.root}/{BATCH_COLUMN}={batch}"
 
     def commits(self) -> DataFrame | None:
-        """Committed batches: (batch, rows, last_creation, committed_at), or None before the first."""
+        """Committed batches: (batch, attempt, rows, last_creation, committed_at), or None before the first."""
         if not history_exists(self.spark, self.commits_path):
             return None
         return (
-            self.spark.read.schema("batch long, rows long, last_creation timestamp, committed_at timestamp")
-            .option("recursiveFileLookup", "true")
-            .json(self.commits_path)
+            self.spark.read.schema(
+                "batch long, attempt string, rows long, last_creation timestamp, committed_at timestamp"
+            ).json(self.commits_path)
         )
 
     def committed_batches(self) -> list[int]:
@@ -60,15 +63,22 @@ class HistoryStore:
             return []
         return sorted(r.batch for r in commits.select("batch").distinct().collect())
 
-    def _batches(self) -> DataFrame | None:
-        batches = self.committed_batches()
-        if not batches:
+    def batches(self, batch: int | None = None) -> DataFrame | None:
+        """Rows of every committed batch, or of one; None if there is none."""
+        commits = self.commits()
+        if commits is None:
             return None
-        paths = [self.batch_path(b) for b in batches]
+        if batch is not None:
+            commits = commits.where(F.col("batch") == batch)
+        written_by = commits.groupBy("batch").agg(F.max("attempt").alias("attempt")).collect()
+        if not written_by:
+            return None
+        paths = [f"{self.batch_path(r.batch)}/{ATTEMPT_COLUMN}={r.attempt}" for r in written_by]
         return (
             self.spark.read.option("mergeSchema", "true")
             .option("basePath", self.root)
             .parquet(*paths)
+            .drop(ATTEMPT_COLUMN)
         )
 
     def read(self, with_batch: bool = False) -> DataFrame | None:
@@ -79,7 +89,7 @@ class HistoryStore:
             if with_batch:
                 base = base.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
             parts.append(base)
-        batches = self._batches()
+        batches = self.batches()
         if batches is not None:
             parts.append(batches if with_batch else batches.drop(BATCH_COLUMN))
         if not parts:
@@ -130,20 +140,16 @@ class HistoryStore:
         if batch_id in self.committed_batches():
             return -1
         self.check_types(rows)
-        path = self.batch_path(batch_id)
-        (
-            rows.hint("rebalance", schemas.PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(schemas.PARTITION_COLUMN)
-            .parquet(path)
-        )
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        path = f"{self.batch_path(batch_id)}/{ATTEMPT_COLUMN}={attempt}"
+        rows.hint("rebalance", schemas.PARTITION_COLUMN).write.partitionBy(schemas.PARTITION_COLUMN).parquet(path)
         written = self.spark.read.parquet(path)
         summary = written.agg(
             F.lit(batch_id).cast("long").alias("batch"),
+            F.lit(attempt).alias("attempt"),
             F.count(F.lit(1)).alias("rows"),
             F.max(parse_instant("dateCreation")).alias("last_creation"),
             F.current_timestamp().alias("committed_at"),
         )
-        summary.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch-{batch_id}")
+        summary.coalesce(1).write.mode("append").json(self.commits_path)
         return summary.first()["rows"]

@@ -1,13 +1,14 @@
 """A table written as numbered versions, so readers never see one being replaced.
 
-Each micro-batch writes ``v-<n>`` and then a commit record; readers take the
-highest committed version.  Re-running batch ``n`` after a failure rewrites
-``v-<n>`` before committing it, so a restarted stream converges to the same
-content.
+Each version gets a new folder, named in a commit record that is written after it; readers take
+the highest committed version.  A write that is run again after a failure makes a folder of its
+own, so nothing is ever replaced or removed, and a restarted stream converges to the same content.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +19,31 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = f"{self.root}/_versions"
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v-{version}"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_versions"
+    def _last(self, condition: str = "true"):
+        """(version, folder) of the highest committed version that meets ``condition``, or None."""
+        if not path_exists(self.spark, self.commits):
+            return None
+        commits = self.spark.read.schema("version long, folder string").json(self.commits)
+        return commits.where(condition).agg(F.max(F.struct("version", "folder"))).first()[0]
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Highest committed version (below ``before`` when given), or None."""
-        if not path_exists(self.spark, self.commits):
-            return None
-        versions = self.spark.read.schema("version long").option("recursiveFileLookup", "true").json(self.commits)
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        return versions.agg(F.max("version")).first()[0]
+        last = self._last("true" if before is None else f"version < {before}")
+        return last.version if last else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
-        marker.write.mode("overwrite").json(f"{self.commits}/v-{version}")
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write and commit ``df``, by default as the version after the latest; returns what was written."""
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        folder = f"v-{version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
+        record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+        record.write.mode("append").json(self.commits)
+        return self.spark.read.parquet(f"{self.root}/{folder}")
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.path(version))
+        last = self._last("true" if version is None else f"version = {version}")
+        return self.spark.read.parquet(f"{self.root}/{last.folder}") if last else None

@@ -152,22 +152,21 @@ def test_fanout(spark, postal):
 
 def test_error_severity_blocks_publishing(spark, postal):
     from offerlake.jobs.publish import check_and_publish
-    from offerlake.sources.tables import path_exists
+    from offerlake.streaming.versioned import VersionedTable
 
-    work = tempfile.mkdtemp(prefix="publish-")
-    target = f"{work}/published"
+    target = tempfile.mkdtemp(prefix="publish-")
     build = ModelBuild(spark, _history(spark, OFFERS), postal, AS_OF)
-    _, published = check_and_publish(build, work, target)
+    _, published = check_and_publish(build, target)
     assert published
     before = build.mart_offers.count()
 
     changed = ModelBuild(spark, _history(spark, OFFERS + [FANOUT]), postal, AS_OF)
     report, published = check_and_publish(
-        changed, f"{work}/second", target, {("mart_offers", "job_offer_id", "unique"): "error"}
+        changed, target, {("mart_offers", "job_offer_id", "unique"): "error"}
     )
     assert not published
     status = {(r.model, r.column, r.check): r.status for r in report.collect()}
     assert status[("mart_offers", "job_offer_id", "unique")] == "error"
     # The tables published by the first build are left as they were.
-    assert spark.read.parquet(f"{target}/mart_offers").count() == before
-    assert path_exists(spark, f"{target}/check_report")
+    assert VersionedTable(spark, f"{target}/mart_offers").read().count() == before
+    assert VersionedTable(spark, f"{target}/check_report").latest_version() == 1

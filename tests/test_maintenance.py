@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
-from offerlake.jobs.maintenance import rewrite_history
+from offerlake.jobs.maintenance import partitions_with_repeats, rewrite_history
 
 
-def _files(folder: str) -> set[str]:
-    return {name for name in os.listdir(folder) if name.endswith(".parquet")}
-
-
-def test_only_partitions_with_repeats_are_rewritten(spark):
+def test_rewrite_drops_exact_repeats_and_leaves_the_source_alone(spark):
     rows = [
         ("A", "2024-01-01T10:00:00Z", [("S1", "SQL")], dt.date(2024, 1, 1)),
         ("A", "2024-01-01T10:00:00Z", [("S1", "SQL")], dt.date(2024, 1, 1)),
@@ -24,14 +19,15 @@ def test_only_partitions_with_repeats_are_rewritten(spark):
     df = spark.createDataFrame(
         rows, "id string, dateCreation string, competences array<struct<code:string,libelle:string>>, date_creation date"
     )
-    path = tempfile.mkdtemp(prefix="rewrite-") + "/history"
-    df.write.partitionBy("date_creation").parquet(path)
-    untouched = _files(f"{path}/date_creation=2024-01-02")
+    folder = tempfile.mkdtemp(prefix="rewrite-")
+    df.write.partitionBy("date_creation").parquet(f"{folder}/history")
+    history = spark.read.parquet(f"{folder}/history")
 
-    affected = rewrite_history(spark, path)
+    affected = partitions_with_repeats(history)
+    rewrite_history(history, f"{folder}/rewritten", affected)
 
     assert [r.date_creation for r in affected.collect()] == [dt.date(2024, 1, 1)]
-    assert _files(f"{path}/date_creation=2024-01-02") == untouched
-    after = spark.read.parquet(path)
-    assert after.count() == 4
-    assert after.where("id = 'A'").count() == 2
+    assert spark.read.parquet(f"{folder}/history").count() == 5
+    after = spark.read.parquet(f"{folder}/rewritten")
+    assert sorted(r.id for r in after.collect()) == ["A", "A", "B", "C"]
+    assert after.schema == history.schema

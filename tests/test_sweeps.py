@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from offerlake.jobs import models, sweeps
+from offerlake.streaming.versioned import VersionedTable
 from tests.conftest import oracle, rows_of, same_rows
 
 FOLDERS = pytest.mark.parametrize("folder", ["small", "odd_untied"])
@@ -47,8 +48,8 @@ def test_time_online_is_the_product_limit_estimate(spark, request, folder):
 
 def test_open_offers_leave_withdrawn_ones_out(spark, small, tmp_path):
     rows = sweeps.refresh_open_offers(spark, small, target=str(tmp_path)).collect()
-    gone = spark.read.parquet(f"{tmp_path}/withdrawn")
-    published = spark.read.parquet(f"{tmp_path}/open_offers")
+    gone = VersionedTable(spark, f"{tmp_path}/withdrawn").read()
+    published = VersionedTable(spark, f"{tmp_path}/open_offers").read()
     assert all(r.loaded == r.withdrawn + r.open for r in rows)
     assert sum(r.withdrawn for r in rows) == gone.count() > 0
     assert sum(r.open for r in rows) == published.select("job_offer_id").distinct().count()
