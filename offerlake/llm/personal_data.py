@@ -21,6 +21,31 @@ CONTEXT_CHARS = 40
 # Spans are gathered in chunks of so many matches: appending them to one long array one by one would copy it each time.
 CHUNK = 512
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNTS = "|".join(
+    f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()
+)
+
 SPAN_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
@@ -46,7 +71,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "address|host|server|login", True),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13,}+", "card|visa|payment|credit", True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "phone|call|tel|mobile|fax", True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "iban|account|bank", False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNTS})(?![A-Za-z0-9])", "iban|account|bank", False),
     Kind(
         "national_id",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
