@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -30,7 +32,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+# The shortest secret, a keyword of five letters with a value of six, takes 16 characters of base64.
+LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![A-Za-z0-9+/_=-])")
 # An encoded part takes in the plain characters before it, back to the last space or quote.
 URL_ENCODED = re.compile(r"""(?<![^\s"'<>%])[^\s"'<>%]*+(?:%[0-9A-Fa-f]{2}[^\s"'<>%]*+)+""")
 ESCAPED = re.compile(r"""(?<![^\s"'<>\\])[^\s"'<>\\]*+(?:\\u[0-9A-Fa-f]{4}[^\s"'<>\\]*+)+""")
@@ -54,8 +58,8 @@ def _plain_matches(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int,
             yield m.start(), 2, m.end()
 
 
-def _readable(data: bytes) -> str | None:
-    """The bytes as text, decompressed if they are gzip or zlib data; None if they are neither."""
+def _readable(data: bytes) -> Iterator[str]:
+    """The bytes as text, decompressed if they are gzip or zlib data; nothing if they are neither."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MAX_UNPACKED)
@@ -64,41 +68,60 @@ def _readable(data: bytes) -> str | None:
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text[:256]) else None
+        return
+    if all(c.isprintable() or c.isspace() for c in text[:256]):
+        yield text
 
 
-def _decoded_parts(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int, str]]:
-    """(start, end, decoded text) of every encoded part of one text."""
+def _base64(encoded: str) -> bytes:
+    body = re.sub(r"[\s=]+", "", encoded).replace("-", "+").replace("_", "/")
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return b""
+
+
+def _wrapped_end(text: str, run: re.Match) -> int:
+    """End of the block of lines that starts with a run: all as long as the run, the last one may be shorter."""
+    end = run.end()
+    while (line := NEXT_LINE.match(text, end)) and len(line[1]) <= len(run[0]):
+        end = line.end()
+        if len(line[1]) < len(run[0]) or line[1].endswith("="):
+            break
+    return end
+
+
+def _decoded_parts(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int, Iterator[str]]]:
+    """(start, end, pieces of the decoded text) of every encoded part of one text."""
     if "%" in text:
         for m in URL_ENCODED.finditer(text):
-            if (inner := _readable(unquote_to_bytes(m[0]))) is not None:
-                yield m.start(), m.end(), inner
+            yield m.start(), m.end(), _readable(unquote_to_bytes(m[0]))
     if "\\u" in text:
         for m in ESCAPED.finditer(text):
-            yield m.start(), m.end(), re.sub(r"\\u([0-9A-Fa-f]{4})", lambda x: chr(int(x[1], 16)), m[0])
+            yield m.start(), m.end(), iter([re.sub(r"\\u([0-9A-Fa-f]{4})", lambda x: chr(int(x[1], 16)), m[0])])
+    block_end = 0
     for m in runs:
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        if (inner := _readable(data)) is not None:
-            yield m.start(), m.end(), inner
+        if m.start() >= block_end and not m[0].endswith("=") and (end := _wrapped_end(text, m)) > m.end():
+            block_end = end
+            yield m.start(), end, _readable(_base64(text[m.start() : end]))
+        yield m.start(), m.end(), _readable(_base64(m[0]))
 
 
-def _kinds_inside(text: str) -> set[int]:
+def _kinds_inside(pieces: Iterator[str]) -> set[int]:
     """Ranks of the kinds found in a decoded text and in everything encoded in it."""
     kinds: set[int] = set()
-    seen, work = {text}, [text]
-    while work:
-        layer = work.pop()
-        runs = list(LONG_RUN.finditer(layer))
-        kinds.update(rank for _, rank, _ in _plain_matches(layer, runs))
-        for _, _, inner in _decoded_parts(layer, runs):
-            if inner not in seen:
-                seen.add(inner)
-                work.append(inner)
+    seen: set[bytes] = set()
+    work = [pieces]
+    while work and len(kinds) < len(KINDS):
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        mark = hashlib.blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        if mark not in seen:
+            seen.add(mark)
+            runs = list(LONG_RUN.finditer(layer))
+            kinds.update(rank for _, rank, _ in _plain_matches(layer, runs))
+            work.append(chain.from_iterable(inner for _, _, inner in _decoded_parts(layer, runs)))
     return kinds
 
 
@@ -110,10 +133,11 @@ def find_credentials(text: str | None) -> list[tuple[int, int, int, bool]]:
     found = dict.fromkeys(_plain_matches(text, runs), True)
     inside: dict[str, set[int]] = {}  # a part that the text repeats is searched once and reported everywhere
     decoded = []
-    for start, end, inner in _decoded_parts(text, runs):
-        if inner not in inside:
-            inside[inner] = _kinds_inside(inner)
-        decoded += [(start, -end, rank) for rank in inside[inner]]
+    for start, end, pieces in _decoded_parts(text, runs):
+        part = text[start:end]
+        if part not in inside:
+            inside[part] = _kinds_inside(pieces)
+        decoded += [(start, -end, rank) for rank in inside[part]]
     reported = [0] * len(KINDS)
     for start, minus_end, rank in sorted(decoded):
         if -minus_end > reported[rank]:  # else it lies in a wider part with the same finding
