@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-# Decompression stops here, so that a small compressed part cannot fill a worker's memory.
-MAX_UNPACKED = 4 << 20
+# Compressed parts are unpacked and searched in overlapping pieces, so that a small one cannot fill a worker's memory.
+PIECE_BYTES, OVERLAP_BYTES = 4 << 20, 1 << 20
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -58,19 +58,29 @@ def _plain_matches(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int,
             yield m.start(), 2, m.end()
 
 
-def _readable(data: bytes) -> Iterator[str]:
-    """The bytes as text, decompressed if they are gzip or zlib data; nothing if they are neither."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The bytes in overlapping pieces, decompressed if they are gzip or zlib data."""
+    whole, kept, some = data, b"", False
+    while data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and not some):
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MAX_UNPACKED)
+            while piece := stream.decompress(data, PIECE_BYTES):
+                some = True
+                yield kept + piece
+                kept, data = (kept + piece)[-OVERLAP_BYTES:], stream.unconsumed_tail
         except zlib.error:
-            pass
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if all(c.isprintable() or c.isspace() for c in text[:256]):
-        yield text
+            break
+        data = stream.unused_data  # gzip data may have several members
+    if not some:
+        yield whole
+
+
+def _readable(data: bytes) -> Iterator[str]:
+    """The bytes as text, in pieces; nothing if a quarter of the characters or more are no UTF-8."""
+    for piece in _unpacked(data):
+        text = piece.decode("utf-8", "replace")
+        if text.count("\ufffd") * 4 <= len(text):
+            yield text
 
 
 def _base64(encoded: str) -> bytes:
