@@ -21,6 +21,9 @@ CONTEXT_CHARS = 40
 # Spans are gathered in chunks of so many matches: appending them to one long array one by one would copy it each time.
 CHUNK = 512
 
+# Between the entries of a list; context of one entry holds for the next.
+LIST_GAP = r"^[\s,;/|&]*(?:and|or)?[\s,;/|&]*$"
+
 # Characters of an IBAN by country.
 IBAN_LENGTHS = {
     15: "NO",
@@ -115,17 +118,24 @@ def _check(kind: str, match: Column) -> Column | None:
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Accepted matches of one kind.
 
-    Offsets are running sums over the pieces between matches and the matches themselves.
+    Offsets are running sums over the pieces between matches and the matches themselves.  Context
+    is sought on both sides of a match, across other matches.
     """
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
-    pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    after = F.regexp_extract_all(text, F.lit(rf"{kind.pattern}(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), F.lit(1))
+    pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), after.alias("after"))
+
+    def last(*parts: Column) -> Column:
+        return F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         check = _check(kind.name, pair["match"])
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        before = last(state["before"], last(pair["gap"]))
+        inherited = state["near"] & (F.length(pair["gap"]) <= CONTEXT_CHARS) & pair["gap"].rlike(LIST_GAP)
+        near = F.lower(before).rlike(kind.context) | F.lower(pair["after"]).rlike(kind.context) | inherited
         score = F.lit(PATTERN_SCORE + (CHECK_SCORE if check is not None else 0.0)) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         accepted = check if check is not None else F.lit(True)
         if not kind.always:
@@ -134,21 +144,28 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
             start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
         )
         found = F.when(accepted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.cast("int").alias("at"), found.cast(SPAN_TYPE).alias("found"))
+        return F.struct(
+            end.cast("int").alias("at"),
+            last(before, pair["match"]).alias("before"),
+            (near & accepted).alias("near"),
+            found.cast(SPAN_TYPE).alias("found"),
+        )
 
     none = F.array().cast(SPAN_TYPE)
 
     def gathered(pairs: Column) -> Column:
         def chunk(state: Column, first: Column) -> Column:
-            start = F.struct(state["at"].alias("at"), none.alias("found"))
+            start = F.struct(*(state[c].alias(c) for c in ("at", "before", "near")), none.alias("found"))
             return F.aggregate(
                 F.slice(pairs, first, F.lit(CHUNK)),
                 start,
                 step,
-                lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")),
+                lambda s: F.struct(
+                    *(s[c].alias(c) for c in ("at", "before", "near")), F.concat(state["found"], s["found"]).alias("found")
+                ),
             )
 
-        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), none.alias("found"))
         return F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(CHUNK)), start, chunk, lambda s: s["found"])
 
     # As the element of an array the pairs are computed once, not again for every chunk.
