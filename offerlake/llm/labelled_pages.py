@@ -10,6 +10,15 @@ STORY = (
     "<ul data-text><li>They nested under the bridge.</li><li>They stayed until the first frost came.</li></ul>"
 )
 
+# Short headings, lines and list items, as in recipes and manuals.
+RECIPE = (
+    "<h1 data-text>Fish soup</h1><p data-text>This soup needs one pot and about an hour, and it tastes better on the second day.</p>"
+    "<h2 data-text>You need</h2><ul data-text>"
+    + "".join(f"<li>{item}</li>" for item in "trout onions leeks carrots butter cream salt pepper dill thyme garlic lemons bread".split())
+    + "</ul><h2 data-text>What to do</h2><ol data-text><li>Chop everything</li><li>Melt the butter</li><li>Add water</li><li>Wait</li></ol>"
+    "<p data-text>Put the fish in last and take the pot off the fire as soon as it turns white.</p><p data-text>Serve hot.</p>"
+)
+
 LABELLED_PAGES = [
     "<html><body><header><a href='/'>The Valley Paper</a> news from here</header><nav><ul><li><a href='/n'>News today</a></li>"
     "<li><a href='/s'>Sports results</a></li></ul></nav><div class='ad'>Buy two boats and get one oar free</div>"
@@ -31,4 +40,8 @@ LABELLED_PAGES = [
     "<html><body><div class='header masthead'>The Valley Paper since a long time</div><div class='cookie gdpr'>Accept all of the cookies now</div>"
     f"<div class='entry'>{STORY}</div><div class='advertisement'>Oars and paddles for every hand</div><svg>logo of the paper</svg>"
     "<iframe>this frame shows an advert</iframe><dialog>Do you want to stay here</dialog><template>nothing to see in here</template></body></html>",
+    "<html><body><div class='menu'><a href='/r'>All of our recipes</a> <a href='/k'>Kitchen tools</a></div>"
+    f"<div>{RECIPE}</div><div class='related'>Seven more soups for cold days</div><div class='footer'>Cooked and written in the valley</div></body></html>",
+    "<html><body><div class='header'>The Valley Kitchen and its many friends</div>"
+    f"<div class='post'>{RECIPE}</div><div class='comments'>My children asked for more of it</div></body></html>",
 ]
