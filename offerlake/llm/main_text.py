@@ -26,7 +26,7 @@ from offerlake.llm.labelled_pages import LABELLED_PAGES
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+')*+)>
+    |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*)(?P<more2>[^>]*)>
     |<[!?][^>]*(?:>|\Z)
     |</?[a-z][^>]*\Z""",
