@@ -2,5 +2,5 @@
 
 Each module holds one operator over a table of documents or web pages: main-text extraction,
 personal data, packing, benchmark overlap, toxicity, language, exact copies, secrets, web
-archives and near copies.  ``jobs`` applies them to the tables of a folder.
+archives, near copies, quality rules, their interactions and fill-in-the-middle.  ``jobs`` applies them to the tables of a folder.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.session import scratch_dir
@@ -31,6 +31,24 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share_of(rows: int, total: int) -> float:
+    """The share of ``total`` rows that gives about ``rows``."""
+    return min(1.0, rows / max(total, 1))
+
+
+def in_share(key: str, share) -> Column:
+    """Whether a row belongs to a sample of ``share`` (0 to 1), spread evenly by a hash of ``key``.
+
+    The hash is compared with 53 bits, so a share of one in a million billion still works.
+    """
+    return F.shiftrightunsigned(F.xxhash64(key), 11) * F.lit(2.0**-53) < share
+
+
+def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of a table of any size, always the same ones."""
+    return df.where(in_share(key, share_of(rows, df.count())))
+
+
 def held_out(key: str, folds: int, fold: int):
     """Whether a row belongs to the fold that no model may learn from."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))

@@ -15,11 +15,14 @@ from offerlake.llm import (
     benchmark_overlap,
     credentials,
     exact_copies,
+    fill_in_middle,
+    filter_audit,
     language,
     main_text,
     near_copies,
     packing,
     personal_data,
+    quality_rules,
     toxicity,
     web_archive,
 )
@@ -137,3 +140,32 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents with nearly the same words."""
     return near_copies.near_copies(read(spark, root, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    found = F.col("quality")
+    return quality_rules.quality(read(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(found[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")),
+        (~found["base_failed"] & found["failed_rule"].isNull()).alias("kept"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents in every order."""
+    return filter_audit.filter_audit(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def filled_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle moved to the end, and rebuilt from that."""
+    filled = F.col("filled")
+    return fill_in_middle.fill_in_middle(read(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        filled["n_lines"].alias("n"),
+        filled["form"].alias("form"),
+        filled["prefix_chars"].alias("prefix_chars"),
+        filled["middle_chars"].alias("middle_chars"),
+        F.sha2(filled["output"], 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(filled), 256).alias("restored_sha256"),
+    )

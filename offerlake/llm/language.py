@@ -15,8 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.corpus import in_share, share_of
+
 # The model is fitted on at most about this many texts.
 FIT_ROWS = 10_000
+# Rarer languages are sampled up to this number of texts each.
+LEAST_ROWS = 200
 BUCKET_BITS = 15
 GRAM_CHARS = (1, 2, 3)
 UNDETERMINED = "und"
@@ -110,8 +114,12 @@ def language_of(model: LanguageModel, text: str = "text"):
     return predict(F.col(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
 
 
-def training_sample(docs: DataFrame, usable, rows: int = FIT_ROWS) -> DataFrame:
-    """About ``rows`` texts that meet ``usable``, spread evenly by a hash of ``doc_id``."""
-    share = min(1.0, rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    return docs.where(usable & chosen).select("text", "lang")
+def training_sample(docs: DataFrame, usable, rows: int = FIT_ROWS, least: int = LEAST_ROWS) -> DataFrame:
+    """About ``rows`` texts that meet ``usable``, and about ``least`` of each language or all it has."""
+    known = docs.where(usable & F.col("lang").isNotNull())
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return known.select("text", "lang")
+    total = sum(sizes.values())
+    shares = [F.lit(x) for lang, n in sizes.items() for x in (lang, max(share_of(rows, total), share_of(least, n)))]
+    return known.where(in_share("doc_id", F.create_map(*shares)[F.col("lang")])).select("text", "lang")

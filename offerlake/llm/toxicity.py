@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.corpus import sampled
 from offerlake.llm.shingles import word_bytes
 
 # The model is fitted on at most about this many labelled texts.
@@ -203,6 +204,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable, rows: int = FIT_
     the texts, so the join broadcasts a table of bounded size.
     """
     known = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    share = min(1.0, rows / max(known.count(), 1))
-    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("text", "toxic")
+    chosen = sampled(known, "doc_id", rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
