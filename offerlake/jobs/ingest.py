@@ -1,16 +1,15 @@
 """Ingestion jobs: landed result pages into the day-partitioned offer history.
 
 A run is loaded all or nothing: its gate is evaluated first, then the offers
-inside its creation window are decoded with the declared offer schema plus
-every field the pages deliver, and appended as one committed batch.
+inside its creation window are decoded, undeclared fields included, and
+appended as one committed batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +20,7 @@ from offerlake.plans.models import latest_version_order
 from offerlake.operators import first_per_key
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
-from offerlake.sources.history_store import HistoryStore
+from offerlake.sources.history_store import HistoryStore, TypeChangeError
 from offerlake.streaming.versioned import VersionedTable
 
 RAW_COLUMNS = ["id", "dateCreation", "dateActualisation", schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN]
@@ -44,19 +43,6 @@ def cursor_from(last_creation: dt.datetime | None) -> dt.datetime | None:
     return (last_creation - plan.OVERLAP).replace(microsecond=0)
 
 
-def decode_with_all_fields(spark: SparkSession, elements: DataFrame, staging: str) -> DataFrame:
-    """Decode offer JSON with the declared schema plus every other field the offers carry.
-
-    The offers' text is landed once in the new folder ``staging`` so the JSON reader can
-    infer the delivered schema in a distributed pass; declared fields keep
-    their declared types, extra fields keep the inferred ones.
-    """
-    elements.select(F.col("offer").alias("value")).write.text(staging)
-    inferred = spark.read.json(staging).schema
-    full = schemas.merge_declared(schemas.OFFER_SCHEMA, inferred)
-    return plan.parse_offers(elements, full)
-
-
 def history_rows(decoded: DataFrame) -> DataFrame:
     """Offer fields, then the search key and the creation day, as the history stores them."""
     offer_fields = [c for c in decoded.columns if c not in ("request_id", "run_id", "range_start", schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN)]
@@ -68,26 +54,31 @@ def load_run(
     pages: DataFrame,
     keys: DataFrame,
     run_id: int,
-    work: str,
     max_failed_ratio: float = 0.0,
     allow_empty: bool = False,
+    windowed: bool = True,
 ) -> dict:
     """Gate one run and, if it passes, append its windowed offers to ``store`` as batch ``run_id``.
 
-    Returns the gate row (with the number of keys that reached the offer
+    A declared field that changed its type stops the load before it becomes visible.  Without
+    ``windowed`` every offer is loaded, whenever it was created.  Returns the gate row (with the number of keys that reached the offer
     cap); only this small row reaches the driver.  A run already committed
     is not loaded twice.
     """
-    spark = store.spark
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
     gate = plan.run_gate(run_pages, keys, max_failed_ratio, allow_empty).first()
     summary = {"run_id": run_id, "passed": bool(gate and gate.passed), "gate": gate, "rows": 0}
     if not summary["passed"] or gate.offers == 0 or run_id in store.committed_batches():
         return summary
     cursor = cursor_from(store.last_creation())
-    elements = plan.accepted_offers(pages, keys, run_id, cursor)
-    decoded = decode_with_all_fields(spark, elements, f"{work}/staging/run-{run_id}-{uuid.uuid4().hex[:12]}")
-    summary["rows"] = store.append(run_id, history_rows(decoded))
+    types = Observation(f"types-{run_id}")
+    decoded = plan.decode_offers(plan.accepted_offers(pages, run_id, cursor, windowed))
+
+    def check_declared_types() -> None:
+        if changed := plan.changed_types(types.get):
+            raise TypeChangeError(f"run {run_id} changes the type of declared fields: {', '.join(changed)}")
+
+    summary["rows"] = store.append(run_id, history_rows(decoded.observe(types, *plan.type_counts())), check_declared_types)
     summary["cursor"] = cursor
     return summary
 
@@ -171,7 +162,7 @@ def load_daily_run(
     run_id = _first_run(pages) if run_id is None else run_id
     work = store_root or scratch_dir(spark, "ingest")
     store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
-    load_run(store, pages, keys, run_id, work)
+    load_run(store, pages, keys, run_id)
     return _batch_rows(store, run_id)
 
 
@@ -183,7 +174,7 @@ def first_load(
     run_id = _first_run(pages) if run_id is None else run_id
     work = store_root or scratch_dir(spark, "first-load")
     store = HistoryStore(spark, f"{work}/history")
-    load_run(store, pages, keys, run_id, work)
+    load_run(store, pages, keys, run_id, windowed=False)
     return _batch_rows(store, run_id)
 
 
@@ -191,7 +182,7 @@ def _replay(spark: SparkSession, root: str, base: str | None, work: str) -> Data
     pages, keys = _pages_and_keys(spark, root)
     store = HistoryStore(spark, f"{work}/history", base=base)
     for run_id in run_order(pages):
-        load_run(store, pages, keys, run_id, work)
+        load_run(store, pages, keys, run_id)
     batches = store.committed_batches()
     if not batches:
         return spark.createDataFrame([], T.StructType([T.StructField("run_id", T.LongType())] + RAW_SCHEMA.fields))
@@ -265,7 +256,7 @@ def upsert_latest(
     previous = first_per_key(history, "id", latest_version_order()).select(*columns)
     merged = previous
     if gate is not None and gate.passed:
-        batch = plan.parse_offers(plan.accepted_offers(pages, keys, run_id, cursor_from(store.last_creation())))
+        batch = plan.parse_offers(plan.accepted_offers(pages, run_id, cursor_from(store.last_creation())))
         merged = first_per_key(previous.unionByName(batch.select(*columns)), "id", latest_version_order())
     out = snapshot_root or scratch_dir(spark, "snapshots")
     snapshot = VersionedTable(spark, out).write(merged)

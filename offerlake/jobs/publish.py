@@ -85,7 +85,7 @@ def daily_refresh(
     pages, keys = tables.result_pages(spark, root), tables.search_keys(spark, root)
     run_id = run_order(pages)[-1] if run_id is None else run_id
     store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
-    load_run(store, pages, keys, run_id, work)
+    load_run(store, pages, keys, run_id)
     build = ModelBuild(spark, store.read(), tables.postal_codes(spark, root), parse_as_of(as_of))
     models = scratch_dir(spark, "build")
     build.materialize_staging(f"{models}/stg_offers")

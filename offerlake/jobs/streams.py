@@ -250,7 +250,7 @@ def region_daily_metric(
                 break
             if run_id in committed:
                 continue
-            summary = load_run(store, pages, keys, run_id, work)
+            summary = load_run(store, pages, keys, run_id)
             applied = applied or summary["rows"] > 0
         if applied:
             rebuild(batch_id)

@@ -185,16 +185,19 @@ def in_window(created: Column, cursor: Column | None, run_time: Column) -> Colum
     return F.when(cursor.isNull(), upper).otherwise((created >= cursor) & upper)
 
 
-def accepted_offers(pages: DataFrame, keys: DataFrame, run_id: int, cursor: dt.datetime | None) -> DataFrame:
+def accepted_offers(pages: DataFrame, run_id: int, cursor: dt.datetime | None, windowed: bool = True) -> DataFrame:
     """Offer elements a run loads if its gate passes: scanned pages, inside the creation window.
 
-    The gate itself is evaluated separately (see :func:`run_gate`) so that it
+    Without ``windowed`` every element counts, also undated ones and those created while the run
+    was under way.  The gate itself is evaluated separately (see :func:`run_gate`) so that it
     can stop the load before anything is written.
     """
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
     elements = offer_elements(run_pages)
-    start = run_times(run_pages).select("run_time").scalar()
     created = parse_instant("dateCreation")
+    if not windowed:
+        return elements.withColumn(schemas.PARTITION_COLUMN, utc_day(created))
+    start = run_times(run_pages).select("run_time").scalar()
     lower = None if cursor is None else F.lit(cursor.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     return elements.where(in_window(created, lower, start)).withColumn(
         schemas.PARTITION_COLUMN, utc_day(created)
@@ -235,3 +238,76 @@ def parse_offers(elements: DataFrame, schema: T.StructType = schemas.OFFER_SCHEM
     offer_fields = [F.col(f"__offer.{f.name}").alias(f.name) for f in schema.fields]
     page_columns = [c for c in elements.columns if c not in {f.name for f in schema.fields} | {"offer"}]
     return decoded.select(*page_columns, *offer_fields)
+
+
+def _typed_fields(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Paths of the declared fields that a JSON value of another type cannot fill (text takes any)."""
+    paths = []
+    for field in schema.fields:
+        if not isinstance(field.dataType, T.StringType):
+            paths.append(prefix + field.name)
+        if isinstance(field.dataType, T.StructType):
+            paths += _typed_fields(field.dataType, f"{prefix}{field.name}.")
+    return paths
+
+
+TYPED_FIELDS = _typed_fields(schemas.OFFER_SCHEMA)
+
+
+def _left_over(values: Column, parsed: Column, schema: T.StructType) -> Column:
+    """Entries of ``values`` (name to VARIANT) that ``parsed`` lacks: undeclared fields and unreadable values."""
+    unread = [
+        F.when(parsed[f.name].isNull() & values[f.name].isNotNull() & ~F.is_variant_null(values[f.name]), F.lit(f.name))
+        for f in schema.fields
+        if not isinstance(f.dataType, T.StringType)
+    ]
+    read = F.array_except(F.array(*[F.lit(f.name) for f in schema.fields]), F.array_compact(F.array(F.lit(None).cast("string"), *unread)))
+    own = F.map_filter(values, lambda name, _: ~F.array_contains(read, name))
+    inner = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            nested = F.try_variant_get(values[f.name], "$", "map<string,variant>")
+            rest = _left_over(nested, parsed[f.name], f.dataType)
+            inner.append(F.when(parsed[f.name].isNotNull() & (F.size(rest) > 0), F.struct(F.lit(f.name), F.to_variant_object(rest))))
+    return F.map_concat(own, F.map_from_entries(F.array_compact(F.array(*inner)))) if inner else own
+
+
+def decode_offers(elements: DataFrame) -> DataFrame:
+    """Decode each element's JSON: declared fields with their types, all others in ``other_fields``.
+
+    ``other_fields`` is one VARIANT object per offer (NULL if nothing is left over), so a field may
+    be of any type in any offer, differ from another one in case only, and still be stored and read
+    back (see :func:`other_field`).  It also holds the new fields inside declared structs, and
+    declared fields whose value has another type than declared.
+    """
+    schema = schemas.OFFER_SCHEMA
+    decoded = elements.select(
+        "*", F.from_json("offer", schema).alias("__offer"), F.from_json("offer", "map<string,variant>").alias("__values")
+    )
+    rest = _left_over(F.col("__values"), F.col("__offer"), schema)
+    decoded = decoded.withColumn(schemas.OTHER_FIELDS, F.when(F.size(rest) > 0, F.to_variant_object(rest)))
+    names = {f.name for f in schema.fields}
+    page_columns = [c for c in elements.columns if c not in names | {"offer"}]
+    return decoded.select(*page_columns, *[F.col(f"__offer.{name}").alias(name) for name in schema.names], schemas.OTHER_FIELDS)
+
+
+def other_field(name: str, dtype: str) -> Column:
+    """An undeclared offer field of the history as ``dtype``; NULL where it is absent or of another type."""
+    return F.try_variant_get(F.col(schemas.OTHER_FIELDS), f"$['{name}']", dtype)
+
+
+def type_counts() -> list[Column]:
+    """Aggregates over decoded offers: per typed declared field, values read and values of another type."""
+    counts = []
+    for k, path in enumerate(TYPED_FIELDS):
+        in_other = "$" + "".join(f"['{part}']" for part in path.split("."))
+        parent = path.rpartition(".")[0]
+        other = F.try_variant_get(F.col(schemas.OTHER_FIELDS), in_other, "variant")
+        unread = F.col(path).isNull() & other.isNotNull() & (F.col(parent).isNotNull() if parent else F.lit(True))
+        counts += [F.count(F.col(path)).alias(f"read_{k}"), F.count_if(unread).alias(f"unread_{k}")]
+    return counts
+
+
+def changed_types(counts: dict[str, int]) -> list[str]:
+    """Declared fields that no offer delivers with their type, though some deliver a value."""
+    return [path for k, path in enumerate(TYPED_FIELDS) if counts[f"unread_{k}"] and not counts[f"read_{k}"]]

@@ -1,8 +1,8 @@
 """Declared schemas of the raw inputs.
 
 The offer schema lists the raw API fields the models read, with their types.
-Readers overlay it on whatever the source delivers, so declared fields always
-have the same type, and fields outside it are inferred and kept.
+Declared fields always have the same type; whatever else an offer carries is
+kept as it is in one VARIANT column.
 """
 
 from __future__ import annotations
@@ -67,6 +67,8 @@ OFFER_SCHEMA = _struct(
 # Columns the loader adds to every history row.
 SEARCH_KEY_COLUMN = "departement_recherche"
 PARTITION_COLUMN = "date_creation"
+# Everything an offer carries beyond the declared fields, as one VARIANT object.
+OTHER_FIELDS = "other_fields"
 HISTORY_SCHEMA = T.StructType(
     list(OFFER_SCHEMA.fields)
     + [T.StructField(SEARCH_KEY_COLUMN, S, True), T.StructField(PARTITION_COLUMN, T.DateType(), True)]
@@ -99,29 +101,6 @@ POSTAL_SCHEMA = _struct(*[(name, S) for name in POSTAL_COLUMNS])
 SEARCH_KEY_SCHEMA = _struct(("departement", S), ("label", S))
 
 
-def merge_declared(declared: T.StructType, observed: T.StructType) -> T.StructType:
-    """Declared fields with their declared types, then observed extra fields.
-
-    Nested structs merge the same way, so a new field inside ``lieuTravail``
-    is kept too.
-    """
-    observed_by_name = {f.name: f for f in observed.fields}
-    fields = []
-    for field in declared.fields:
-        seen = observed_by_name.get(field.name)
-        if (
-            seen is not None
-            and isinstance(field.dataType, T.StructType)
-            and isinstance(seen.dataType, T.StructType)
-        ):
-            fields.append(T.StructField(field.name, merge_declared(field.dataType, seen.dataType), True))
-        else:
-            fields.append(T.StructField(field.name, field.dataType, True))
-    declared_names = {f.name for f in declared.fields}
-    fields += [T.StructField(f.name, f.dataType, True) for f in observed.fields if f.name not in declared_names]
-    return T.StructType(fields)
-
-
 def type_conflicts(current: T.StructType, incoming: T.StructType, prefix: str = "") -> list[str]:
     """Fields present in both schemas with incompatible types.
 

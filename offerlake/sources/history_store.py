@@ -18,6 +18,7 @@ A batch that changes the type of an existing field is rejected before writing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,10 +129,11 @@ class HistoryStore:
         if conflicts:
             raise TypeChangeError("batch changes field types: " + "; ".join(conflicts))
 
-    def append(self, batch_id: int, rows: DataFrame) -> int:
+    def append(self, batch_id: int, rows: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
         """Write ``rows`` as batch ``batch_id`` and commit it; returns the row count.
 
-        A batch already committed is left as it is (the call is idempotent).
+        A batch already committed is left as it is (the call is idempotent).  ``before_commit``
+        is called once the rows are written; if it raises, the batch stays invisible.
         Rows are rebalanced on the partition column so that a busy day is split
         across several writers and quiet days are merged.
         """
@@ -143,6 +145,8 @@ class HistoryStore:
         attempt = f"a{uuid.uuid4().hex[:12]}"
         path = f"{self.batch_path(batch_id)}/{ATTEMPT_COLUMN}={attempt}"
         rows.hint("rebalance", schemas.PARTITION_COLUMN).write.partitionBy(schemas.PARTITION_COLUMN).parquet(path)
+        if before_commit:
+            before_commit()
         written = self.spark.read.parquet(path)
         summary = written.agg(
             F.lit(batch_id).cast("long").alias("batch"),

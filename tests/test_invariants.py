@@ -34,7 +34,7 @@ def test_replaying_a_run_leaves_the_current_state_unchanged(spark, small):
     pages, keys = tables.result_pages(spark, small), tables.search_keys(spark, small)
     store = HistoryStore(spark, f"{work}/history", base=tables.table_path(small, tables.OFFER_HISTORY))
     first = ingest.run_order(pages)[0]
-    ingest.load_run(store, pages, keys, first, work)
+    ingest.load_run(store, pages, keys, first)
     once = rows_of(models.stage_offers(store.read()))
     # The same rows appended again as another batch: every version is already there.
     store.append(999, store.read(with_batch=True).where(F.col("batch") == first).drop("batch"))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.jobs import ingest, publish
 from offerlake.plans.build import ModelBuild
+from offerlake.plans.ingest import other_field
 from offerlake.sources import tables
-from offerlake.sources.history_store import HistoryStore
+from offerlake.sources.history_store import HistoryStore, TypeChangeError
 from tests.conftest import TABLES, normalize, rows_of, same_rows
 
 
@@ -70,21 +76,76 @@ def test_daily_refresh_publishes_metric_over_history_plus_run(spark, small):
     )
 
 
-def test_new_fields_are_merged_into_the_history(spark):
-    """A run whose offers carry an undeclared field adds it; earlier rows read it as NULL."""
+def test_new_fields_are_kept_in_the_history(spark):
+    """Undeclared fields of a run's offers can be read from its rows; earlier rows read as NULL."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     work = tempfile.mkdtemp(prefix="drift-")
     ingest.load_all_runs(spark, root, store_root=work)
     store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
     history = store.read(with_batch=True)
-    delivered = {
-        (r.run_id, r.field) for r in ingest.schema_drift(spark, root).collect()
-    }
+    delivered = {(r.run_id, r.field) for r in ingest.schema_drift(spark, root).collect()}
     new_fields = {f for _, f in delivered} - set(tables.offer_history(spark, root).columns)
-    assert new_fields and new_fields <= set(history.columns)
-    types = dict(history.dtypes)
-    assert types["nombrePostes"] == "bigint" and types["lieuTravail"].startswith("struct<")
+    assert new_fields
     for field in new_fields:
         carriers = {run for run, f in delivered if f == field}
-        filled = {r.batch for r in history.where(f"`{field}` IS NOT NULL").select("batch").distinct().collect()}
-        assert filled <= carriers
+        filled = {r.batch for r in history.where(other_field(field, "string").isNotNull()).select("batch").distinct().collect()}
+        assert filled and filled <= carriers
+
+
+def _land(spark, root: str, *runs: list[dict]) -> None:
+    """Made-up pages: run k lands the given offers for the only search key."""
+    pages = [
+        (k, k, "75", 0, 200, dt.datetime(2025, 6, k, 8), json.dumps({"resultats": offers})) for k, offers in enumerate(runs, 1)
+    ]
+    spark.createDataFrame(pages, schemas.PAGE_SCHEMA).write.parquet(f"{root}/result_pages.parquet")
+    spark.createDataFrame([("75", "Paris")], schemas.SEARCH_KEY_SCHEMA).write.parquet(f"{root}/search_keys.parquet")
+
+
+def _offer(name: str, day: int | None = 1, **fields) -> dict:
+    dated = {} if day is None else {"dateCreation": f"2025-06-{day:02d}T07:00:00Z"}
+    return {"id": name, **dated, **fields}
+
+
+def test_undeclared_fields_may_change_type_and_differ_in_case(spark, tmp_path):
+    root = str(tmp_path)
+    _land(
+        spark,
+        root,
+        [_offer("A", 1, neu=None, prime=1, Zone="n", zone=2, lieuTravail={"codePostal": "75001", "etage": 3})],
+        [_offer("B", 2, neu={"a": 1}, prime=2.5, alternance=True), _offer("C", 2, neu=[1], alternance="oui")],
+    )
+    ingest.replay_history(spark, root, store_root=f"{root}/work")
+    history = HistoryStore(spark, f"{root}/work/history").read()
+    read = history.select(
+        "id",
+        "alternance",
+        other_field("neu", "string").alias("neu"),
+        other_field("prime", "double").alias("prime"),
+        other_field("Zone", "string").alias("upper"),
+        other_field("zone", "int").alias("lower"),
+        F.to_json(other_field("lieuTravail", "variant")).alias("place"),
+        other_field("alternance", "string").alias("text"),
+    )
+    assert {tuple(r) for r in read.collect()} == {
+        ("A", None, None, 1.0, "n", 2, '{"etage":3}', None),
+        ("B", True, '{"a":1}', 2.5, None, None, None, None),
+        ("C", None, "[1]", None, None, None, None, "oui"),
+    }
+
+
+def test_a_changed_type_of_a_declared_field_stops_the_run(spark, tmp_path):
+    root = str(tmp_path)
+    _land(spark, root, [_offer("A", 1, nombrePostes=1)], [_offer("B", 2, nombrePostes={"min": 1})])
+    with pytest.raises(TypeChangeError, match="nombrePostes"):
+        ingest.replay_history(spark, root, store_root=f"{root}/work")
+    assert [r.id for r in HistoryStore(spark, f"{root}/work/history").read().collect()] == ["A"]
+
+
+def test_the_first_load_takes_every_offer(spark, tmp_path):
+    root = str(tmp_path)
+    _land(spark, root, [_offer("A", 1), _offer("undated", None), _offer("later", 30)])
+    assert {r.id: r.date_creation for r in ingest.first_load(spark, root).collect()} == {
+        "A": dt.date(2025, 6, 1),
+        "undated": None,
+        "later": dt.date(2025, 6, 30),
+    }
