@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.jobs.common import parse_as_of
-from offerlake.jobs.ingest import load_run, run_order
-from offerlake.plans.build import ModelBuild
+from offerlake.jobs.ingest import run_order
+from offerlake.jobs.running_metric import RunningMetric
+from offerlake.plans import ingest as plan
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
-from offerlake.sources.history_store import HistoryStore
 from offerlake.streaming import state
 from offerlake.streaming.source import landed_pages
 from offerlake.streaming.versioned import VersionedTable
@@ -210,64 +209,45 @@ def region_daily_metric(
 ) -> DataFrame:
     """Keep the gap-free daily regional metric current as runs land.
 
-    Landed pages accumulate in a landing table.  After each micro-batch, runs
-    whose every search key has finished (or failed) are applied in run order
-    through the gate and creation window into the history store, stopping at
-    the first unfinished run; the metric is rebuilt only when a run was applied.
+    A run is applied once every search key has finished or failed, in run order; runs behind it
+    wait for it while pages arrive.  When all landed pages are read, a run that still lacks keys
+    though a later one has landed is passed over, so it holds up no other; should it be completed
+    later, it is applied then.  Each run is loaded through its gate and creation window and
+    changes only the counts that it touches.
     """
     configure(spark)
     work = work or scratch_dir(spark, "stream-metric")
-    as_of = parse_as_of(as_of)
-    keys = tables.search_keys(spark, root)
-    postal = tables.postal_codes(spark, root)
-    store = HistoryStore(spark, f"{work}/history", base=tables.table_path(root, tables.OFFER_HISTORY))
-    metric = VersionedTable(spark, f"{work}/metric")
-
-    def rebuild(version: int) -> None:
-        build = ModelBuild(spark, store.read(), postal, as_of)
-        models = scratch_dir(spark, "build")
-        build.materialize_staging(f"{models}/stg_offers")
-        build.materialize_dimensions(f"{models}/dimensions")
-        metric.write(build.metric_region_daily, version)
-
-    if metric.latest_version() is None:
-        rebuild(-1)
-
-    def apply_runs(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{work}/landed")
-        pages = spark.read.schema(schemas.PAGE_SCHEMA).parquet(f"{work}/landed")
-        status = state.key_status_view(state.key_progress(state_unique(pages)))
-        finished = status.where(F.col("complete") | F.col("failed")).select("run_id", "departement")
-        expected = keys.select(F.count(F.lit(1))).scalar()
-        done = finished.join(keys.select("departement"), "departement", "left_semi").groupBy("run_id").agg(
-            (F.count(F.lit(1)) == expected).alias("finished")
-        )
-        finished_runs = {r.run_id for r in done.where("finished").collect()}
-        applied = False
-        committed = set(store.committed_batches())
-        for run_id in run_order(pages):
-            if run_id not in finished_runs:
+    running = RunningMetric(spark, root, work, as_of)
+    landed = f"{work}/landed"
+
+    def apply_runs(wait: bool) -> None:
+        done = running.applied_runs() | running.rejected
+        pages = spark.read.schema(schemas.PAGE_SCHEMA).parquet(landed).where(~F.col("run_id").isin(*done))
+        status = state.key_status_view(state.key_progress(plan.landed_requests(pages)))
+        finished = status.where(F.col("complete") | F.col("failed")).join(running.keys, "departement", "left_semi")
+        keys_done = {r.run_id: r["count"] for r in finished.groupBy("run_id").count().collect()}
+        expected = running.keys.count()
+        for run in run_order(pages):
+            if keys_done.get(run) == expected:
+                running.apply_run(pages, run)
+            elif wait:
                 break
-            if run_id in committed:
-                continue
-            summary = load_run(store, pages, keys, run_id)
-            applied = applied or summary["rows"] > 0
-        if applied:
-            rebuild(batch_id)
+
+    def land(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").partitionBy("run_id").parquet(landed)
+        apply_runs(wait=True)
 
     stream = state.unique_requests(landed_pages(spark, _landing(root, landing), max_files_per_trigger))
     query = (
-        stream.writeStream.foreachBatch(apply_runs)
+        stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return metric.read()
-
-
-def state_unique(pages: DataFrame) -> DataFrame:
-    return pages.dropDuplicates(["request_id"])
+    if tables.path_exists(spark, landed):
+        apply_runs(wait=False)
+    return running.metric()
 
 
 # SQL definitions of the final results ----------------------------------------

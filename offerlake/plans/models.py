@@ -320,13 +320,24 @@ def region_daily_metric(
     Counts are aggregated before they meet the grid (at most days x regions
     rows), and the grid is generated per region, not by a cross join.
     """
-    last = calendar_end(as_of, end)
-    regions = postal.where(F.col("region_name").isNotNull()).select("region_name").distinct()
     counts = (
-        _counted_mart_rows(mart, "region_name", start, last)
+        _counted_mart_rows(mart, "region_name", start, calendar_end(as_of, end))
         .groupBy(F.col("__day").alias("date"), "region_name")
         .agg(F.count("job_offer_id").alias("nb_offers"))
     )
+    return dense_region_days(postal, counts, as_of, start, end)
+
+
+def dense_region_days(
+    postal: DataFrame,
+    counts: DataFrame,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+) -> DataFrame:
+    """Counts (``date``, ``region_name``, ``nb_offers``) with every missing day and region as 0."""
+    last = calendar_end(as_of, end)
+    regions = postal.where(F.col("region_name").isNotNull()).select("region_name").distinct()
     dense = densify(regions, day_range(start, last), "date", counts, ["region_name"], "nb_offers")
     return dense.select(
         F.dayofmonth("date").cast("long").alias("day"),

@@ -8,6 +8,7 @@ own, so nothing is ever replaced or removed, and a restarted stream converges to
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ class VersionedTable:
         last = self._last("true" if before is None else f"version < {before}")
         return last.version if last else None
 
+    def versions(self) -> list[int]:
+        """Every committed version."""
+        if not path_exists(self.spark, self.commits):
+            return []
+        commits = self.spark.read.schema("version long, folder string").json(self.commits)
+        return sorted(r.version for r in commits.select("version").distinct().collect())
+
+    def log(self, without: int | None = None) -> DataFrame | None:
+        """Rows of all versions (but ``without``) together, with their ``version``; None if there are none.
+
+        For tables whose versions hold changes instead of whole contents.
+        """
+        if not path_exists(self.spark, self.commits):
+            return None
+        commits = self.spark.read.schema("version long, folder string").json(self.commits)
+        last = commits.groupBy("version").agg(F.max("folder").alias("folder")).collect()
+        parts = [
+            self.spark.read.parquet(f"{self.root}/{r.folder}").withColumn("version", F.lit(r.version).cast("long"))
+            for r in last
+            if r.version != without
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write and commit ``df``, by default as the version after the latest; returns what was written."""
         if version is None:
