@@ -49,6 +49,17 @@ def history_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*offer_fields, schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN)
 
 
+def append_decoded(store: HistoryStore, batch: int, decoded: DataFrame) -> int:
+    """Append decoded offers, unless a declared field has changed its type; returns the row count."""
+    types = Observation(f"types-{batch}")
+
+    def check_declared_types() -> None:
+        if changed := plan.changed_types(types.get):
+            raise TypeChangeError(f"batch {batch} changes the type of declared fields: {', '.join(changed)}")
+
+    return store.append(batch, history_rows(decoded.observe(types, *plan.type_counts())), check_declared_types)
+
+
 def load_run(
     store: HistoryStore,
     pages: DataFrame,
@@ -71,14 +82,8 @@ def load_run(
     if not summary["passed"] or gate.offers == 0 or run_id in store.committed_batches():
         return summary
     cursor = cursor_from(store.last_creation())
-    types = Observation(f"types-{run_id}")
     decoded = plan.decode_offers(plan.accepted_offers(pages, run_id, cursor, windowed))
-
-    def check_declared_types() -> None:
-        if changed := plan.changed_types(types.get):
-            raise TypeChangeError(f"run {run_id} changes the type of declared fields: {', '.join(changed)}")
-
-    summary["rows"] = store.append(run_id, history_rows(decoded.observe(types, *plan.type_counts())), check_declared_types)
+    summary["rows"] = append_decoded(store, run_id, decoded)
     summary["cursor"] = cursor
     return summary
 

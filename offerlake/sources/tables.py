@@ -16,6 +16,7 @@ RESULT_PAGES = "result_pages"
 POSTAL_CODES = "postal_codes"
 SEARCH_KEYS = "search_keys"
 SWEEP_PAGES = "sweep_pages"
+BACKFILL_PAGES = "backfill_pages"
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,6 +44,11 @@ def sweep_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SWEEP_PAGES)
 
 
+def backfill_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of a first load searched by creation windows, one row per request (a request may land twice)."""
+    return read_table(spark, root, BACKFILL_PAGES)
+
+
 def postal_codes(spark: SparkSession, root: str) -> DataFrame:
     """Raw postal lookup with every column as text."""
     raw = read_table(spark, root, POSTAL_CODES)

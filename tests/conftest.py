@@ -19,7 +19,7 @@ from offerlake.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("offer_history", "result_pages", "postal_codes", "search_keys", "sweep_pages")
+TABLES = ("offer_history", "result_pages", "postal_codes", "search_keys", "sweep_pages", "backfill_pages")
 
 
 def data_dir(name: str) -> str:
