@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-# Compressed parts are unpacked and searched in overlapping pieces, so that a small one cannot fill a worker's memory.
-PIECE_BYTES, OVERLAP_BYTES = 4 << 20, 1 << 20
+# Compressed parts are unpacked and searched in overlapping pieces, so that a small one cannot fill a
+# worker's memory.  A piece grows until the encoded part at its end is whole, up to PART_BYTES.
+PIECE_BYTES, OVERLAP_BYTES, PART_BYTES = 4 << 20, 1 << 20, 64 << 20
+PART_END = re.compile(rb"[^A-Za-z0-9+/_=%\\\r\n-]+")
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -58,27 +60,75 @@ def _plain_matches(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int,
             yield m.start(), 2, m.end()
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """The bytes in overlapping pieces, decompressed if they are gzip or zlib data."""
-    whole, kept, some = data, b"", False
-    while data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and not some):
-        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+def _inflated(chunks: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """The bytes, decompressed for as long as they are gzip or zlib data.
+
+    Data that unpacks to itself, directly or after some layers, is given as it is.
+    """
+    first = next(chunks, b"")
+    mark = hashlib.blake2b(first, digest_size=16).digest()
+    if mark in seen or not (first[:2] == b"\x1f\x8b" or first[:1] == b"\x78"):
+        yield first
+        yield from chunks
+        return
+    unpacked = _decompressed(first, chunks)
+    try:
+        start = next(unpacked)
+    except (StopIteration, zlib.error):  # it only looked like compressed data
+        yield first
+        yield from chunks
+        return
+    yield from _inflated(chain([start], unpacked), seen | {mark})
+
+
+def _decompressed(data: bytes, chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """What the members of a compressed file hold, in pieces, up to the first damage."""
+    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    some = False
+    while data:
         try:
-            while piece := stream.decompress(data, PIECE_BYTES):
-                some = True
-                yield kept + piece
-                kept, data = (kept + piece)[-OVERLAP_BYTES:], stream.unconsumed_tail
+            piece = stream.decompress(data, PIECE_BYTES)
         except zlib.error:
-            break
-        data = stream.unused_data  # gzip data may have several members
-    if not some:
-        yield whole
+            if not some:
+                raise
+            return
+        if piece:
+            some = True
+            yield piece
+        if stream.eof:
+            data = stream.unused_data or next(chunks, b"")
+            if data[:2] != b"\x1f\x8b":
+                return
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        else:
+            data = stream.unconsumed_tail or next(chunks, b"")
+
+
+def _pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Overlapping pieces that end outside of encoded parts, but for parts beyond PART_BYTES."""
+    buffer, new = bytearray(), False
+    for chunk in chunks:
+        buffer += chunk
+        new = new or bool(chunk)
+        end = len(buffer)
+        if end > PIECE_BYTES:
+            ends = [m.end() for m in PART_END.finditer(buffer, end - len(chunk))]
+            if ends or end > PART_BYTES:
+                end = ends[-1] if ends else end
+                yield bytes(buffer[:end])
+                del buffer[: max(end - OVERLAP_BYTES, 0)]
+                new = False
+    if new or buffer:
+        yield bytes(buffer)
 
 
 def _readable(data: bytes) -> Iterator[str]:
-    """The bytes as text, in pieces; nothing if a quarter of the characters or more are no UTF-8."""
-    for piece in _unpacked(data):
-        text = piece.decode("utf-8", "replace")
+    """The bytes as text, in pieces; nothing if a quarter of the characters or more are no text."""
+    for piece in _pieces(_inflated(iter([data]))):
+        # Every other byte of most UTF-16 texts is zero.
+        low, high = piece[::2].count(0), piece[1::2].count(0)
+        wide = 4 * max(low, high) > len(piece)
+        text = piece.decode(("utf-16-be" if low > high else "utf-16-le") if wide else "utf-8", "replace")
         if text.count("\ufffd") * 4 <= len(text):
             yield text
 

@@ -26,7 +26,7 @@ from offerlake.llm.labelled_pages import LABELLED_PAGES
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>
     |<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*)(?P<more2>[^>]*)>
     |<[!?][^>]*(?:>|\Z)
     |</?[a-z][^>]*\Z""",
@@ -37,6 +37,8 @@ CONTAINERS = {"article", "main"}
 WHOLE_PAGE = {"html", "body", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Class names with these words tell about the page, not about the element ("has-sidebar", "comments-open").
+STATES = set("has have no not with without is open closed free enabled disabled".split())
 # Log-odds below which an element counts as surroundings.
 SURROUNDINGS = -2.0
 
@@ -65,14 +67,17 @@ def _names(tag: str, attributes: str) -> list[str]:
     names = [tag]
     if attributes and tag not in WHOLE_PAGE:
         for value in NAMES.findall(attributes):
-            names += ["." + word.rstrip("s") for word in re.findall("[a-z]+", value.lower())]
+            for name in value.lower().split():
+                words = re.findall("[a-z]+", name)
+                names += ["." + word.rstrip("s") for word in words if STATES.isdisjoint(words)]
     return names
 
 
-def parse(page: str, element_weights: dict[str, float] | None) -> tuple[list[Run], list[bool]]:
+def parse(page: str, element_weights: dict[str, float] | None, most: float = math.inf) -> tuple[list[Run], list[bool]]:
     """The page's runs of text, and which of them lie in surroundings.
 
-    Without weights every run carries the names of all elements around it, for learning.
+    An element that its class alone marks as surroundings is none if it holds more than ``most``
+    words.  Without weights every run carries the names of all elements around it, for learning.
     """
     learning = element_weights is None
     weight = (element_weights or {}).get
@@ -100,7 +105,9 @@ def parse(page: str, element_weights: dict[str, float] | None) -> tuple[list[Run
         name, first, seen, surrounding, outer = entry
         opened[name] -= 1
         around = outer
-        if surrounding and containers == seen:
+        if surrounding and containers == seen and not (
+            weight(name, 0.0) >= SURROUNDINGS and most < sum(len(run.text.split()) for run in runs[first:])
+        ):
             dropped[first:] = [True] * (len(dropped) - first)
 
     for m in MARKUP.finditer(page):
@@ -178,6 +185,15 @@ def main_text(page: str | None) -> str:
         return ""
     weights = learned_weights()
     runs, dropped = parse(page, weights.element)
+    if text := _best_region(runs, dropped, weights):
+        return text
+    # Perhaps the element around the whole text has a misleading class.
+    words = sum(len(run.text.split()) for run in runs)
+    return _best_region(*parse(page, weights.element, words / 2), weights)
+
+
+def _best_region(runs: list[Run], dropped: list[bool], weights: Weights) -> str:
+    """The text of the runs with the highest sum of weights."""
     has_container = any(r.inside and not d for r, d in zip(runs, dropped))
     best = total = 0.0
     start, region = 0, range(0)

@@ -90,6 +90,8 @@ class WordTokenizer(dict):
             return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         # Lower case is taken character by character, so a capital sigma never becomes a final one.
         plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().replace("\n", " ")
+        if not unicodedata.is_normalized("NFC", plain):  # some marks join small letters only
+            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         return b"".join(map(self.__getitem__, plain.split(" ")))
 
 
