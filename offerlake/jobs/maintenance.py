@@ -40,20 +40,27 @@ def distinct_versions(history: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def rewrite_history(history: DataFrame, target: str, affected: DataFrame) -> None:
-    """Write the history without exact repeats to the new folder ``target``, partitioned by day.
+    """Write the ``affected`` partitions without their exact repeats to the new folder ``target``.
 
-    Partitions outside ``affected`` are copied as they are.  The given history is left alone;
-    readers move to the new folder once it is complete.
+    No other partition is read or written, and the given history is left alone.  The folder's
+    partitions appear together when the write is complete; :func:`with_rewritten` reads them in
+    place of the old ones.
     """
-    distinct = distinct_versions(history, affected).select(history.columns)
-    distinct.hint("rebalance", KEY).write.partitionBy(KEY).parquet(target)
+    repeated = history.join(affected, KEY, "left_semi").select(history.columns)
+    repeated.distinct().hint("rebalance", KEY).write.partitionBy(KEY).parquet(target)
+
+
+def with_rewritten(history: DataFrame, target: str) -> DataFrame:
+    """The history with the partitions of ``target`` in place of its own."""
+    rewritten = history.sparkSession.read.schema(history.schema).parquet(target)
+    days = rewritten.select(KEY).distinct()
+    return history.join(days, KEY, "left_anti").select(history.columns).unionByName(rewritten)
 
 
 def rewrite_without_repeats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Distinct versions of the history with their copy counts, and a rewritten partitioned copy.
+    """Distinct versions of the history with their copy counts; partitions with repeats are rewritten.
 
-    The copy goes to the new folder ``target``; the partitions with repeats are found once, with
-    row digests.
+    The rewritten partitions go to the new folder ``target``; they are found once, with row digests.
     """
     configure(spark)
     work = scratch_dir(spark, "dedup")

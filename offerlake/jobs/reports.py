@@ -113,6 +113,11 @@ def skill_cooccurrence(spark: SparkSession, root: str, min_offers: int = 20) ->
     return reports.skill_cooccurrence(model_build(spark, root).stg_offers, min_offers)
 
 
+def related_occupations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each occupation, the ``k`` occupations that ask for the most similar skills."""
+    return reports.related_occupations(model_build(spark, root).stg_offers, k)
+
+
 def salary_by_rome(spark: SparkSession, root: str) -> DataFrame:
     """Per occupation code: offers with a readable salary and approximate median monthly bounds."""
     return reports.salary_by_rome(model_build(spark, root).stg_offers)

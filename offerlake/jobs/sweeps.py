@@ -28,6 +28,12 @@ def time_online(spark: SparkSession, root: str) -> DataFrame:
     return sweeps.time_online(tables.offer_history(spark, root), tables.sweep_pages(spark, root))
 
 
+def online_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Offers online, appeared and withdrawn per day and region over the time of the full searches."""
+    build = ModelBuild.from_root(spark, root)
+    return sweeps.online_daily(build.stg_offers, build.stg_postal_codes, build.history, tables.sweep_pages(spark, root))
+
+
 def refresh_open_offers(
     spark: SparkSession, root: str, as_of: dt.datetime | str | None = None, target: str | None = None
 ) -> DataFrame:

@@ -292,3 +292,30 @@ def salary_by_rome(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("__pay.low", 0.5, accuracy).alias("median_monthly_low"),
         F.percentile_approx("__pay.high", 0.5, accuracy).alias("median_monthly_high"),
     )
+
+
+def related_occupations(staged: DataFrame, k: int = 5) -> DataFrame:
+    """For each occupation code the ``k`` others whose offers ask for the most similar skills.
+
+    Similarity is the cosine of the offers per skill.  Offers are counted first, so the pairs that
+    share a skill number at most the square of the occupation codes, however many offers there are.
+    """
+    counts = offer_skills(staged.where(F.col("rome_code").isNotNull()), "rome_code").groupBy("rome_code", "skill_id")
+    counts = counts.agg(F.count(F.lit(1)).alias("n"))
+    norms = counts.groupBy("rome_code").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    other = counts.toDF("related_code", "skill_id", "m")
+    shared = (
+        counts.join(other, "skill_id")
+        .where("rome_code <> related_code")
+        .groupBy("rome_code", "related_code")
+        .agg(F.sum(F.col("n") * F.col("m")).alias("product"), F.count(F.lit(1)).alias("shared_skills"))
+    )
+    similarity = F.round(F.col("product") / (F.least("norm", "norm2") * F.greatest("norm", "norm2")), 9)
+    scored = shared.join(norms, "rome_code").join(norms.toDF("related_code", "norm2"), "related_code")
+    order = Window.partitionBy("rome_code").orderBy(F.desc("similarity"), "related_code")
+    return (
+        scored.withColumn("similarity", similarity)
+        .withColumn("rank", F.row_number().over(order).cast("long"))
+        .where(F.col("rank") <= k)
+        .select("rome_code", "rank", "related_code", "similarity", "shared_skills")
+    )

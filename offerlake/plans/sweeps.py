@@ -7,7 +7,7 @@ offset that the search serves.  Only a conclusive search can show that an offer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake import schemas
@@ -165,3 +165,43 @@ def time_online(history: DataFrame, sweeps: DataFrame) -> DataFrame:
         F.col("survival.at_horizon").alias("online_28d"),
         F.col("survival.median").alias("median_days"),
     )
+
+
+def online_daily(staged: DataFrame, postal: DataFrame, history: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """Offers online per region on every day from the first to the last search, zeros included.
+
+    An offer is online from its creation until a search misses it.  One that is older than the
+    searches and was never seen by any had ended before.  Offers become a change per day and region
+    before they are summed up over the days.
+    """
+    span = sweeps.agg(F.min("swept_on").alias("first"), F.max("swept_on").alias("last"))
+    first = span.select("first").scalar()
+    created = history.groupBy("id").agg(utc_day(F.min(parse_instant("dateCreation"))).alias("start"))
+    seen = listings(sweeps).select("id", F.lit(True).alias("seen")).distinct()
+    gone = withdrawn_offers(history, sweeps).select("id", F.col("missing_since").alias("end"))
+    offers = (
+        staged.select(F.col("job_offer_id").alias("id"), F.col("workplace_postal_code").alias("postal_code"))
+        .join(postal.where("region_name IS NOT NULL").select("postal_code", "region_name"), "postal_code")
+        .join(created, "id")
+        .join(seen, "id", "left")
+        .join(gone, "id", "left")
+        .where((F.col("start") >= first) | F.col("seen"))
+    )
+
+    def event(day: Column, change: int, appeared: Column, withdrawn: int) -> Column:
+        return F.struct(
+            day.alias("date"),
+            F.lit(change).alias("change"),
+            appeared.cast("int").alias("appeared"),
+            F.lit(withdrawn).alias("withdrawn"),
+        )
+
+    events = F.array(event(F.greatest("start", first), 1, F.col("start") >= first, 0), event(F.col("end"), -1, F.lit(False), 1))
+    totals = ("change", "appeared", "withdrawn")
+    changes = offers.select("region_name", F.inline(events)).where("date IS NOT NULL").groupBy("region_name", "date")
+    changes = changes.agg(*(F.sum(c).alias(c) for c in totals))
+    regions = postal.where("region_name IS NOT NULL").select("region_name").distinct()
+    days = F.explode(F.sequence(first, span.select("last").scalar(), F.expr("INTERVAL 1 DAY")))
+    grid = regions.select("region_name", days.alias("date")).join(changes, ["region_name", "date"], "left").na.fill(0, list(totals))
+    online = F.sum("change").over(Window.partitionBy("region_name").orderBy("date"))
+    return grid.select("date", "region_name", online.alias("online"), "appeared", "withdrawn")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from offerlake.jobs.maintenance import partitions_with_repeats, rewrite_history
+from offerlake.jobs.maintenance import partitions_with_repeats, rewrite_history, with_rewritten
 
 
-def test_rewrite_drops_exact_repeats_and_leaves_the_source_alone(spark):
+def test_only_partitions_with_repeats_are_rewritten(spark):
     rows = [
         ("A", "2024-01-01T10:00:00Z", [("S1", "SQL")], dt.date(2024, 1, 1)),
         ("A", "2024-01-01T10:00:00Z", [("S1", "SQL")], dt.date(2024, 1, 1)),
@@ -28,6 +28,10 @@ def test_rewrite_drops_exact_repeats_and_leaves_the_source_alone(spark):
 
     assert [r.date_creation for r in affected.collect()] == [dt.date(2024, 1, 1)]
     assert spark.read.parquet(f"{folder}/history").count() == 5
-    after = spark.read.parquet(f"{folder}/rewritten")
+    written = spark.read.parquet(f"{folder}/rewritten")
+    assert [r.id for r in written.collect()] == ["A", "A"]
+    after = with_rewritten(history, f"{folder}/rewritten")
     assert sorted(r.id for r in after.collect()) == ["A", "A", "B", "C"]
     assert after.schema == history.schema
+    untouched = [f for f in after.inputFiles() if "date_creation=2024-01-02" in f]
+    assert untouched and all("/history/" in f for f in untouched)
