@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.jobs.common import parse_as_of, publish
 from offerlake.jobs.ingest import load_run, run_order
-from offerlake.plans import quality
+from offerlake.plans import named_models, quality
 from offerlake.plans.build import ModelBuild
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
@@ -67,6 +67,36 @@ def build_and_publish(
     return report
 
 
+def publish_named_models(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime | str | None = None,
+    database: str | None = None,
+    buckets: int = 8,
+) -> DataFrame:
+    """Publish all eleven models under their names in the catalog; return one row per model found there.
+
+    Mart and metric are built once and stored as tables (the mart in ``buckets`` by offer id: size
+    them to 128-256 MB each); the other models become views over the tables in ``root``.
+    ``database`` is the session's current one by default.
+    """
+    configure(spark)
+    work = scratch_dir(spark, "named")
+    instant = parse_as_of(as_of)
+    database = database or spark.catalog.currentDatabase()
+    build = ModelBuild.from_root(spark, root, instant)
+    build.materialize_staging(f"{work}/stg_offers")
+    build.materialize_dimensions(f"{work}/dimensions")
+    named_models.publish_table(
+        build.mart_offers, "mart_offers", database, f"{work}/mart_offers", key="job_offer_id", buckets=buckets
+    )
+    build.__dict__["mart_offers"] = spark.table(f"{database}.mart_offers")
+    named_models.publish_table(build.metric_region_daily, "metric_region_daily", database, f"{work}/metric_region_daily")
+    history, postal = (tables.table_path(root, name) for name in (tables.OFFER_HISTORY, tables.POSTAL_CODES))
+    named_models.publish_views(spark, named_models.view_definitions(history, postal, database, instant), database)
+    return named_models.published_models(spark, database)
+
+
 def daily_refresh(
     spark: SparkSession,
     root: str,

@@ -61,7 +61,7 @@ def latest_versions(history: DataFrame) -> DataFrame:
 
 
 # Staged column name, raw source expression.
-_STAGED = [
+STAGED_COLUMNS = [
     ("job_offer_id", "id"),
     ("job_title", "intitule"),
     ("rome_code", "romeCode"),
@@ -112,7 +112,7 @@ def stage_offers(history: DataFrame) -> DataFrame:
         "number_of_positions": F.col("nombrePostes").cast("long"),
     }
     columns = [
-        computed.get(name, F.col(source) if source else None).alias(name) for name, source in _STAGED
+        computed.get(name, F.col(source) if source else None).alias(name) for name, source in STAGED_COLUMNS
     ]
     return current.select(*columns)
 
