@@ -72,26 +72,29 @@ def publish_named_models(
     root: str,
     as_of: dt.datetime | str | None = None,
     database: str | None = None,
+    target: str | None = None,
     buckets: int = 8,
 ) -> DataFrame:
     """Publish all eleven models under their names in the catalog; return one row per model found there.
 
     Mart and metric are built once and stored as tables (the mart in ``buckets`` by offer id: size
     them to 128-256 MB each); the other models become views over the tables in ``root``.
-    ``database`` is the session's current one by default.
+    ``database`` is the session's current one by default.  The tables' files go to new folders under
+    ``target``; name a lasting one, as the default lies in the shared working folder.
     """
     configure(spark)
     work = scratch_dir(spark, "named")
+    target = target or f"{work}/published"
     instant = parse_as_of(as_of)
     database = database or spark.catalog.currentDatabase()
     build = ModelBuild.from_root(spark, root, instant)
     build.materialize_staging(f"{work}/stg_offers")
     build.materialize_dimensions(f"{work}/dimensions")
     named_models.publish_table(
-        build.mart_offers, "mart_offers", database, f"{work}/mart_offers", key="job_offer_id", buckets=buckets
+        build.mart_offers, "mart_offers", database, f"{target}/mart_offers", key="job_offer_id", buckets=buckets
     )
     build.__dict__["mart_offers"] = spark.table(f"{database}.mart_offers")
-    named_models.publish_table(build.metric_region_daily, "metric_region_daily", database, f"{work}/metric_region_daily")
+    named_models.publish_table(build.metric_region_daily, "metric_region_daily", database, f"{target}/metric_region_daily")
     history, postal = (tables.table_path(root, name) for name in (tables.OFFER_HISTORY, tables.POSTAL_CODES))
     named_models.publish_views(spark, named_models.view_definitions(history, postal, database, instant), database)
     return named_models.published_models(spark, database)

@@ -114,7 +114,7 @@ def publish_views(spark: SparkSession, definitions: dict[str, str], database: st
 def publish_table(
     df: DataFrame, name: str, database: str, folder: str, key: str | None = None, buckets: int = 8
 ) -> None:
-    """Write ``df`` to the new folder ``folder`` and let the table ``name`` show it from then on.
+    """Write ``df`` to a new folder under ``folder`` and let the table ``name`` show it from then on.
 
     With ``key`` the table is bucketed: grouping or joining it by the key needs no shuffle.  The
     name changes hands only after everything is written.  Files of earlier publications stay where
@@ -125,12 +125,13 @@ def publish_table(
     target = f"{database}.{name}"
     if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType != "EXTERNAL":
         raise ValueError(f"{target} exists and is not a published table")
-    fresh = f"{target}_{uuid.uuid4().hex[:12]}"
+    publication = uuid.uuid4().hex[:12]
+    fresh = f"{target}_{publication}"
     if key:
         writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     else:
         writer = df.write
-    writer.format("parquet").option("path", folder).saveAsTable(fresh)
+    writer.format("parquet").option("path", f"{folder}/{publication}").saveAsTable(fresh)
     spark.sql(f"COMMENT ON TABLE {fresh} IS {_literal(DESCRIPTIONS[name])}")
     spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
