@@ -74,32 +74,31 @@ def latest_offers(
     work: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current version of every offer over the history and the landed pages, kept as a snapshot.
+    """Current version of every offer over the history and the landed pages.
 
-    The snapshot starts from the history; each micro-batch reduces its pages
-    to one candidate per id, merges it with the previous snapshot version and
-    writes a new version (never the one being read).
+    The history is reduced to one row per offer at the first start.  After that each micro-batch
+    stores one row for each offer on its own pages and reads nothing stored before; the result
+    combines the rows per offer, so the versions up to n hold the state after batch n.  A batch that
+    is run again replaces its earlier rows.
     """
     configure(spark)
     work = work or scratch_dir(spark, "stream-latest")
-    snapshot = VersionedTable(spark, f"{work}/snapshot")
-    if snapshot.latest_version() is None:
-        snapshot.write(state.versions_of(tables.offer_history(spark, root)), -1)
+    changes = VersionedTable(spark, f"{work}/changes")
+    if changes.latest_version() is None:
+        changes.write(state.versions_of(tables.offer_history(spark, root)), -1)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = snapshot.read(snapshot.latest_version(before=batch_id))
-        candidates = state.versions_of(state.offer_rows(batch))
-        snapshot.write(state.reduce_versions(previous.unionByName(candidates)), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes.write(state.versions_of(state.offer_rows(batch)), batch_id)
 
     stream = state.unique_requests(landed_pages(spark, _landing(root, landing), max_files_per_trigger))
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return state.current_view(snapshot.read())
+    return state.current_view(state.reduce_versions(changes.log()))
 
 
 def latest_offers_in_time(

@@ -14,6 +14,7 @@ from offerlake.jobs import ingest, streams
 from offerlake.plans.build import ModelBuild
 from offerlake.sources import tables
 from offerlake.sources.history_store import HistoryStore
+from offerlake.streaming.versioned import VersionedTable
 from tests.conftest import oracle, rows_of, same_rows
 
 
@@ -53,6 +54,11 @@ def test_latest_resumes(spark, small, landing):
     _finish(small, landing)
     result = streams.latest_offers(spark, small, landing=landing, work=work, max_files_per_trigger=1)
     same_rows(rows_of(result), oracle(streams.STREAM_LATEST_SQL, small))
+    # Each batch stores the offers of its own pages, not the whole state; the file landed twice adds none.
+    stored = VersionedTable(spark, f"{work}/changes").log()
+    per_batch = {r.version: r["count"] for r in stored.groupBy("version").count().collect()}
+    appended = oracle(f"SELECT count(*) FROM ({streams.STREAM_APPEND_SQL})", small)[0][0]
+    assert 0 < sum(n for version, n in per_batch.items() if version >= 0) <= appended
 
 
 def test_latest_in_time_keeps_state_of_open_offers_only(spark, tmp_path):
