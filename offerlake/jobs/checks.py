@@ -46,14 +46,12 @@ def repeated_keys(spark: SparkSession, root: str, as_of: dt.datetime | str | Non
 def relationship_violations(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Mart rows whose qualification, postal code or NAF code has no dimension row."""
     build = model_build(spark, root, as_of, materialize=True)
-    parts = []
-    for c in _checks("relationships"):
-        parent_model, parent_column = c.parent
-        bad = quality.orphans(build.mart_offers, c.column, build.model(parent_model), parent_column)
-        parts.append(
-            bad.select(F.lit(c.column).alias("column"), "job_offer_id", F.col(c.column).cast("string").alias("value"))
-        )
-    return reduce(DataFrame.unionByName, parts)
+    found = [
+        F.when(quality.violates(c), F.struct(F.lit(c.column).alias("column"), F.col(c.column).cast("string").alias("value")))
+        for c in _checks("relationships")
+    ]
+    bad = build.matched_mart.select("job_offer_id", F.explode(F.array_compact(F.array(*found))).alias("bad"))
+    return bad.select("bad.column", "job_offer_id", "bad.value")
 
 
 def metric_sign_check(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:

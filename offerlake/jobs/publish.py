@@ -1,10 +1,9 @@
 """Checked publishing: build every model, check a candidate copy, then publish mart and metric.
 
 Staging, dimensions and fact are exposed as session views; mart and metric
-are written to a candidate folder first, the 36 declared checks run on that
-candidate, and the published tables get a new version only when no check of
-severity ``error`` fails.  The published tables are the checked candidate,
-not a recomputation.
+are written once, as candidates that readers do not see yet.  That write also
+counts the rows that violate a check; only uniqueness needs another pass.  The
+candidates become the tables' new versions when no check of severity ``error`` fails.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from offerlake.plans.build import ModelBuild
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
 from offerlake.sources.history_store import HistoryStore
+from offerlake.streaming.versioned import VersionedTable
 
 VIEW_MODELS = (
     "stg_offers", "stg_postal_codes", "dim_dates", "dim_qualifications", "dim_sectors",
@@ -34,19 +34,21 @@ def check_and_publish(
     severities: dict[tuple[str, str, str], str] | None = None,
 ) -> tuple[DataFrame, bool]:
     """Candidate write, checks, conditional publish; returns (check report, published)."""
-    spark = build.spark
-    candidate = scratch_dir(spark, "candidate")
     for name in VIEW_MODELS:
         build.model(name).createOrReplaceTempView(name)
-    for name in PUBLISHED_MODELS:
-        build.model(name).write.parquet(f"{candidate}/{name}")
-        build.__dict__[name] = spark.read.parquet(f"{candidate}/{name}")
     checks = quality.with_severities(quality.DECLARED_CHECKS, severities)
-    report = publish(quality.suite_report(build, checks), f"{target}/check_report")
+    published = {name: VersionedTable(build.spark, f"{target}/{name}") for name in PUBLISHED_MODELS}
+    candidates, counted = {}, {}
+    for name, table in published.items():
+        read_once = quality.CountedRows(build, name, checks)
+        candidates[name] = table.stage(read_once.rows)
+        counted |= read_once.failures
+        build.__dict__[name] = table.staged(candidates[name])
+    report = publish(quality.suite_report(build, checks, counted), f"{target}/check_report")
     blocked = report.where("severity = 'error' AND failures > 0").limit(1).count() > 0
     if not blocked:
-        for name in PUBLISHED_MODELS:
-            build.__dict__[name] = publish(build.model(name), f"{target}/{name}")
+        for name, table in published.items():
+            table.commit(candidates[name])
     return report, not blocked
 
 

@@ -81,11 +81,16 @@ class ModelBuild:
         return models.offers_fact(self.stg_offers)
 
     @cached_property
-    def mart_offers(self) -> DataFrame:
-        return models.offers_mart(
+    def matched_mart(self) -> DataFrame:
+        """The mart with the match flags of its star join, for the relationship checks."""
+        return models.matched_offers_mart(
             self.fct_offers, self.dim_qualifications, self.dim_locations, self.dim_sectors, self.as_of
         )
 
+    @cached_property
+    def mart_offers(self) -> DataFrame:
+        return self.matched_mart.select(*models.MART_COLUMNS)
+
     @cached_property
     def metric_region_daily(self) -> DataFrame:
         return models.region_daily_metric(self.stg_postal_codes, self.mart_offers, self.as_of)
@@ -99,7 +104,7 @@ class ModelBuild:
         """
         self.stg_offers.write.parquet(path)
         staged = self.spark.read.parquet(path)
-        for name in MODEL_NAMES:
+        for name in (*MODEL_NAMES, "matched_mart"):
             self.__dict__.pop(name, None)
         self.__dict__["stg_offers"] = staged
         return staged
@@ -112,7 +117,7 @@ class ModelBuild:
         for name in names:
             self.model(name).write.parquet(f"{path}/{name}")
         position = max(MODEL_NAMES.index(n) for n in names)
-        for name in MODEL_NAMES[position + 1:]:
+        for name in (*MODEL_NAMES[position + 1:], "matched_mart"):
             self.__dict__.pop(name, None)
         for name in names:
             self.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")

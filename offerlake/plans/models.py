@@ -241,7 +241,20 @@ MART_COLUMNS = [
 ]
 
 
-def offers_mart(
+# Keys of the mart with the dimension and column that each refers to.
+MART_PARENTS = {
+    "qualification_id": ("dim_qualifications", "qualification_id"),
+    "postal_code": ("dim_locations", "postal_code"),
+    "naf_id": ("dim_sectors", "naf_id"),
+}
+
+
+def match_flag(key: str) -> str:
+    """Column that is true where the star join found ``key`` in its dimension, else NULL."""
+    return f"known_{key}"
+
+
+def matched_offers_mart(
     fact: DataFrame,
     qualifications: DataFrame,
     locations: DataFrame,
@@ -249,7 +262,7 @@ def offers_mart(
     as_of: dt.datetime = DEFAULT_AS_OF,
     capital_region: str = CAPITAL_REGION,
 ) -> DataFrame:
-    """Each current offer with qualification, location and sector attributes.
+    """Each current offer with qualification, location and sector attributes, and a match flag per key.
 
     Left joins keep offers with NULL or unknown keys.  A key with several
     dimension rows repeats the offer (the mart's uniqueness check reports it).
@@ -257,15 +270,13 @@ def offers_mart(
     broadcasts them once their measured size is under the broadcast threshold
     and otherwise keeps a sort-merge join.
     """
-    joined = (
-        fact.join(qualifications, on="qualification_id", how="left")
-        .join(locations, on="postal_code", how="left")
-        .join(sectors, on="naf_id", how="left")
-    )
+    joined = fact
+    for key, dimension in (("qualification_id", qualifications), ("postal_code", locations), ("naf_id", sectors)):
+        joined = joined.join(dimension.withColumn(match_flag(key), F.lit(True)), on=key, how="left")
     enriched = joined.withColumn(
         "days_since_creation", whole_days_between(F.col("created_at"), as_of_literal(as_of))
     ).withColumn("is_idf", F.col("region_name").eqNullSafe(F.lit(capital_region)))
-    return enriched.select(*MART_COLUMNS)
+    return enriched.select(*MART_COLUMNS, *map(match_flag, MART_PARENTS))
 
 
 def dates_dim(

@@ -13,12 +13,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offerlake.functions import hours_between, parse_instant
 from offerlake.plans.build import ModelBuild
-from offerlake.plans.models import as_of_literal
+from offerlake.plans.models import MART_COLUMNS, MART_PARENTS, as_of_literal, match_flag
 
 WARN = "warn"
 ERROR = "error"
@@ -130,6 +130,49 @@ def outside_values(df: DataFrame, column: str, accepted: Sequence[str]) -> DataF
 # Summaries -------------------------------------------------------------------
 
 
+def _by_row(c: Check) -> bool:
+    """Whether each row alone shows if it violates the check."""
+    joined = c.check == "relationships" and c.model == "mart_offers" and MART_PARENTS.get(c.column) == c.parent
+    return joined or c.check in ("not_null", "expression")
+
+
+def violates(c: Check) -> Column:
+    """Whether a row violates a check that rows show alone; relationships read the star join's match flag."""
+    if c.check == "not_null":
+        return F.col(c.column).isNull()
+    if c.check == "relationships":
+        return F.col(c.column).isNotNull() & F.col(match_flag(c.column)).isNull()
+    return ~F.coalesce(F.expr(c.predicate), F.lit(True))
+
+
+def _checked_rows(build: ModelBuild, model: str, checks: Sequence[Check]) -> DataFrame:
+    """The model, with match flags if one of the checks needs them."""
+    return build.matched_mart if any(c.check == "relationships" for c in checks) else build.model(model)
+
+
+class CountedRows:
+    """A model's rows, whose violations are counted by the action that reads them.
+
+    ``rows`` must be read to the end once, by a write for instance; ``failures`` then holds the counts.
+    Put no shuffle behind ``rows``: a lost executor would have its part counted again.
+    """
+
+    def __init__(self, build: ModelBuild, model: str, checks: Sequence[Check]) -> None:
+        self.checks = [c for c in checks if c.model == model and _by_row(c)]
+        self.observation = Observation(f"checks of {model}")
+        self.rows = _checked_rows(build, model, self.checks)
+        if self.checks:
+            counts = [F.count_if(violates(c)).alias(f"f{i}") for i, c in enumerate(self.checks)]
+            self.rows = self.rows.observe(self.observation, *counts)
+        if model == "mart_offers":
+            self.rows = self.rows.select(*MART_COLUMNS)
+
+    @property
+    def failures(self) -> dict[Check, int]:
+        found = self.observation.get if self.checks else {}
+        return {c: found[f"f{i}"] for i, c in enumerate(self.checks)}
+
+
 def _summary(model: str, column: str, check: str, failures: Column) -> list[Column]:
     return [
         F.lit(model).alias("model"),
@@ -140,25 +183,20 @@ def _summary(model: str, column: str, check: str, failures: Column) -> list[Colu
 
 
 def _model_failures(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    """(model, column, check, failures) for a model's not-null, unique and expression checks.
+    """(model, column, check, failures) for a model's uniqueness checks and those that rows show alone.
 
     One pass when the model has no uniqueness check; otherwise the model is
-    grouped once by its unique key, with the NULL and expression counts
+    grouped once by its unique key, with the other counts
     carried as partial sums, and a single global aggregate finishes all of
     its checks together.
     """
-    counted = [c for c in checks if c.check in ("not_null", "expression")]
+    counted = [c for c in checks if _by_row(c)]
     unique = [c for c in checks if c.check == "unique"]
 
-    def failing(c: Check) -> Column:
-        if c.check == "not_null":
-            return F.col(c.column).isNull()
-        return ~F.coalesce(F.expr(c.predicate), F.lit(True))
-
     if unique:
         key = unique[0].column
         grouped = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("__rows"), *[F.count_if(failing(c)).alias(f"f{i}") for i, c in enumerate(counted)]
+            F.count(F.lit(1)).alias("__rows"), *[F.count_if(violates(c)).alias(f"f{i}") for i, c in enumerate(counted)]
         )
         totals = grouped.agg(
             *[F.sum(f"f{i}").alias(f"f{i}") for i in range(len(counted))],
@@ -166,7 +204,7 @@ def _model_failures(df: DataFrame, model: str, checks: Sequence[Check]) -> DataF
         )
         cells = [(c, F.col(f"f{i}")) for i, c in enumerate(counted)] + [(unique[0], F.col("u"))]
     else:
-        totals = df.agg(*[F.count_if(failing(c)).alias(f"f{i}") for i, c in enumerate(counted)])
+        totals = df.agg(*[F.count_if(violates(c)).alias(f"f{i}") for i, c in enumerate(counted)])
         cells = [(c, F.col(f"f{i}")) for i, c in enumerate(counted)]
     rows = F.array(
         *[
@@ -186,13 +224,13 @@ def check_failures(build: ModelBuild, checks: Sequence[Check]) -> DataFrame:
     parts: list[DataFrame] = []
     per_model: dict[str, list[Check]] = {}
     for c in checks:
-        if c.check in ("not_null", "unique", "expression"):
+        if c.check == "unique" or _by_row(c):
             per_model.setdefault(c.model, []).append(c)
     for model, model_checks in per_model.items():
-        parts.append(_model_failures(build.model(model), model, model_checks))
+        parts.append(_model_failures(_checked_rows(build, model, model_checks), model, model_checks))
     for c in checks:
         df = build.model(c.model)
-        if c.check == "relationships":
+        if c.check == "relationships" and not _by_row(c):
             parent_model, parent_column = c.parent
             bad = orphans(df, c.column, build.model(parent_model), parent_column)
             parts.append(bad.agg(*_summary(c.model, c.column, "relationships", F.count(F.lit(1)))))
@@ -202,16 +240,24 @@ def check_failures(build: ModelBuild, checks: Sequence[Check]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def suite_report(build: ModelBuild, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """(model, column, check, severity, failures, status): status is 'pass' or the severity."""
-    spark = build.spark
-    severities = spark.createDataFrame(
-        [(c.model, c.column, c.check, c.severity) for c in checks],
-        "model string, column string, check string, severity string",
+def suite_report(
+    build: ModelBuild, checks: Sequence[Check] = DECLARED_CHECKS, counted: dict[Check, int] | None = None
+) -> DataFrame:
+    """(model, column, check, severity, failures, status): status is 'pass' or the severity.
+
+    ``counted`` holds failures that are known already; only the other checks read their models.
+    """
+    counted = counted or {}
+    report = build.spark.createDataFrame(
+        [(c.model, c.column, c.check, c.severity, counted.get(c)) for c in checks],
+        "model string, column string, check string, severity string, counted long",
     )
-    failures = check_failures(build, checks)
-    report = severities.join(failures, on=["model", "column", "check"], how="left")
-    failures_col = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    left = [c for c in checks if c not in counted]
+    if left:
+        report = report.join(check_failures(build, left), on=["model", "column", "check"], how="left")
+    else:
+        report = report.withColumn("failures", F.col("counted"))
+    failures_col = F.coalesce("counted", "failures", F.lit(0)).cast("long")
     return report.select(
         "model",
         "column",

@@ -57,16 +57,27 @@ class VersionedTable:
         ]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write and commit ``df``, by default as the version after the latest; returns what was written."""
+    def stage(self, df: DataFrame) -> str:
+        """Write ``df`` to a new folder, which no reader sees before it is committed; returns its name."""
+        folder = f"v-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def staged(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def commit(self, folder: str, version: int | None = None) -> DataFrame:
+        """Make a staged folder a version, by default the one after the latest; returns its rows."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        folder = f"v-{version}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self.root}/{folder}")
         record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
         record.write.mode("append").json(self.commits)
-        return self.spark.read.parquet(f"{self.root}/{folder}")
+        return self.staged(folder)
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write and commit ``df``; returns what was written."""
+        return self.commit(self.stage(df), version)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         last = self._last("true" if version is None else f"version = {version}")

@@ -170,3 +170,27 @@ def test_error_severity_blocks_publishing(spark, postal):
     # The tables published by the first build are left as they were.
     assert VersionedTable(spark, f"{target}/mart_offers").read().count() == before
     assert VersionedTable(spark, f"{target}/check_report").latest_version() == 1
+
+
+def test_publishing_counts_violations_while_it_writes_each_table_once(spark, postal):
+    from pathlib import Path
+
+    from offerlake.jobs.publish import check_and_publish
+
+    target = tempfile.mkdtemp(prefix="publish-")
+    report, _ = check_and_publish(ModelBuild(spark, _history(spark, OFFERS), postal, AS_OF), target)
+    expected = quality.suite_report(ModelBuild(spark, _history(spark, OFFERS), postal, AS_OF))
+    assert sorted(report.collect()) == sorted(expected.collect())
+    assert report.where("check = 'relationships' AND failures > 0").count() == 1
+    for name in ("mart_offers", "metric_region_daily"):
+        assert len(list(Path(target, name).glob("v-*"))) == 1
+
+
+def test_counts_of_rows_read_once_match_the_anti_join(spark, postal):
+    build = ModelBuild(spark, _history(spark, OFFERS), postal, AS_OF)
+    rows = quality.CountedRows(build, "mart_offers", quality.DECLARED_CHECKS)
+    assert rows.rows.columns == build.mart_offers.columns
+    rows.rows.write.parquet(tempfile.mkdtemp(prefix="counted-") + "/mart")
+    related = [c for c in quality.DECLARED_CHECKS if c.check == "relationships"]
+    orphans = {c: quality.orphans(build.mart_offers, c.column, build.model(c.parent[0]), c.parent[1]).count() for c in related}
+    assert {c: rows.failures[c] for c in related} == orphans
