@@ -149,17 +149,23 @@ def latest_offers_in_time(
     )
 
 
-def _complete_aggregate(spark: SparkSession, aggregated: DataFrame, work: str) -> VersionedTable:
-    table = VersionedTable(spark, f"{work}/result")
+def _running_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str], work: str) -> DataFrame:
+    """Run a streaming aggregate and return its groups as they are now.
+
+    Each micro-batch stores only the groups that it changed; the newest row of each group counts.
+    A batch that is run again replaces its earlier rows.
+    """
+    changes = VersionedTable(spark, f"{work}/changes")
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: changes.write(changed, batch_id))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return table
+    newest = F.max_by(F.struct(*[c for c in aggregated.columns if c not in keys]), "version").alias("newest")
+    return changes.log().groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
 def run_status(
@@ -170,8 +176,8 @@ def run_status(
     configure(spark)
     work = work or scratch_dir(spark, "stream-status")
     stream = state.unique_requests(landed_pages(spark, _landing(root, landing), max_files_per_trigger))
-    table = _complete_aggregate(spark, state.key_progress(stream), work)
-    return state.key_status_view(table.read())
+    progress = _running_aggregate(spark, state.key_progress(stream), ["run_id", "departement"], work)
+    return state.key_status_view(progress)
 
 
 def offers_per_key_daily(
@@ -192,8 +198,8 @@ def offers_per_key_daily(
         F.col(schemas.PARTITION_COLUMN).alias("creation_day"),
         "id",
     ).agg(F.count(F.lit(1)).alias("n"))
-    table = _complete_aggregate(spark, per_id, work)
-    return table.read().groupBy("departement", "creation_day").agg(
+    current = _running_aggregate(spark, per_id, ["departement", "creation_day", "id"], work)
+    return current.groupBy("departement", "creation_day").agg(
         F.count("id").alias("distinct_offers"), F.sum("n").cast("long").alias("elements")
     )
 

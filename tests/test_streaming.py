@@ -105,6 +105,25 @@ def test_status_and_per_key_counts_resume(spark, small, landing):
     same_rows(rows_of(per_key), oracle(streams.STREAM_OFFERS_PER_KEY_DAILY_SQL, small))
 
 
+def test_per_key_counts_store_only_changed_groups(spark, tmp_path):
+    """Made-up pages in two files: the second lists one offer again and a new one."""
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+
+    def land(request: int, *ids: str) -> dict:
+        body = json.dumps({"resultats": [{"id": i, "dateCreation": "2025-06-01T07:00:00Z"} for i in ids]})
+        row = (request, 1, "75", 0, 200, dt.datetime(2025, 6, request, 8), body)
+        spark.createDataFrame([row], schemas.PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        found = streams.offers_per_key_daily(spark, "", landing=landing, work=work).collect()
+        return {r.departement: (r.distinct_offers, r.elements) for r in found}
+
+    assert land(1, "A", "B", "C") == {"75": (3, 3)}
+    assert land(2, "C", "D") == {"75": (4, 5)}
+    stored = VersionedTable(spark, f"{work}/changes").log()
+    assert sorted((r.version, r.id, r.n) for r in stored.collect()) == [
+        (0, "A", 1), (0, "B", 1), (0, "C", 1), (1, "C", 2), (1, "D", 1)
+    ]
+
+
 def test_streamed_metric_equals_metric_after_all_runs(spark, small, landing):
     work = tempfile.mkdtemp(prefix="metric-")
     streams.region_daily_metric(spark, small, landing=landing, work=work, max_files_per_trigger=1)
