@@ -8,6 +8,7 @@ appended as one committed batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from offerlake.plans.models import latest_version_order
 from offerlake.operators import first_per_key
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
-from offerlake.sources.history_store import HistoryStore, TypeChangeError
+from offerlake.sources.history_store import BATCH_COLUMN, HistoryStore, TypeChangeError
 from offerlake.streaming.versioned import VersionedTable
 
 RAW_COLUMNS = ["id", "dateCreation", "dateActualisation", schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN]
@@ -29,6 +30,9 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(schemas.PARTITION_COLUMN, T.DateType(), True)]
 )
 
+# So many runs are written together; a load that is stopped repeats at most these.
+RUNS_AT_ONCE = 500
+
 
 def run_order(pages: DataFrame) -> list[int]:
     """Landed runs by earliest response, ties by run id (one small row per run)."""
@@ -49,15 +53,16 @@ def history_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*offer_fields, schemas.SEARCH_KEY_COLUMN, schemas.PARTITION_COLUMN)
 
 
+def _check_declared_types(batch: int, counts: dict[str, int]) -> None:
+    if changed := plan.changed_types(counts):
+        raise TypeChangeError(f"batch {batch} changes the type of declared fields: {', '.join(changed)}")
+
+
 def append_decoded(store: HistoryStore, batch: int, decoded: DataFrame) -> int:
     """Append decoded offers, unless a declared field has changed its type; returns the row count."""
     types = Observation(f"types-{batch}")
-
-    def check_declared_types() -> None:
-        if changed := plan.changed_types(types.get):
-            raise TypeChangeError(f"batch {batch} changes the type of declared fields: {', '.join(changed)}")
-
-    return store.append(batch, history_rows(decoded.observe(types, *plan.type_counts())), check_declared_types)
+    rows = history_rows(decoded.observe(types, *plan.type_counts()))
+    return store.append(batch, rows, lambda: _check_declared_types(batch, types.get))
 
 
 def load_run(
@@ -88,6 +93,39 @@ def load_run(
     return summary
 
 
+def load_runs(store: HistoryStore, pages: DataFrame, keys: DataFrame, runs: list[int]) -> None:
+    """Load ``runs`` in this order, as :func:`load_run` would one by one, with one pass over their pages.
+
+    A run's cursor depends on the runs before it only through the newest creation that they bring.
+    So one small row per run is enough to find every window; then all rows are written together
+    and the runs are committed one after the other.  A run that changes the type of a declared field
+    stops the load; those before it stay loaded.
+    """
+    committed = set(store.committed_batches())
+    runs = [run for run in runs if run not in committed]
+    if not runs:
+        return
+    pages = pages.where(F.col("run_id").isin(*runs))
+    marks = {r.run_id: r for r in plan.run_marks(pages, keys).collect()}
+    last, windows = store.last_creation(), []
+    for run in runs:
+        if run in marks and marks[run].passed:
+            windows.append((run, cursor_from(last), marks[run].run_time))
+            last = max((m for m in (last, marks[run].newest) if m is not None), default=None)
+    if not windows:
+        return
+    accepted = plan.windowed_offers(pages, store.spark.createDataFrame(windows, "run_id long, cursor timestamp, run_time timestamp"))
+    decoded = plan.decode_offers(accepted)
+    rows = decoded.select(F.col("run_id").alias(BATCH_COLUMN), *history_rows(decoded).columns)
+    store.append_all([run for run, *_ in windows], rows, plan.type_counts(), lambda r: _check_declared_types(r[BATCH_COLUMN], r.asDict()))
+
+
+def groups_of_runs(runs: list[int]) -> Iterator[list[int]]:
+    """``runs`` in order, as many at once as a load may lose if it is stopped."""
+    for start in range(0, len(runs), RUNS_AT_ONCE):
+        yield runs[start : start + RUNS_AT_ONCE]
+
+
 def _pages_and_keys(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
     return tables.result_pages(spark, root), tables.search_keys(spark, root)
@@ -186,13 +224,12 @@ def first_load(
 def _replay(spark: SparkSession, root: str, base: str | None, work: str) -> DataFrame:
     pages, keys = _pages_and_keys(spark, root)
     store = HistoryStore(spark, f"{work}/history", base=base)
-    for run_id in run_order(pages):
-        load_run(store, pages, keys, run_id)
-    batches = store.committed_batches()
-    if not batches:
+    for runs in groups_of_runs(run_order(pages)):
+        load_runs(store, pages, keys, runs)
+    added = store.batches()
+    if added is None:
         return spark.createDataFrame([], T.StructType([T.StructField("run_id", T.LongType())] + RAW_SCHEMA.fields))
-    added = store.read(with_batch=True).where(F.col("batch").isNotNull())
-    return added.select(F.col("batch").alias("run_id"), *RAW_COLUMNS)
+    return added.select(F.col(BATCH_COLUMN).cast("long").alias("run_id"), *RAW_COLUMNS)
 
 
 def load_all_runs(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

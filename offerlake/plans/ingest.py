@@ -204,6 +204,28 @@ def accepted_offers(pages: DataFrame, run_id: int, cursor: dt.datetime | None, w
     )
 
 
+def run_marks(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per landed run: its gate, its start, and the newest creation among its offers up to that start.
+
+    A history that takes the run in has that creation as its mark, unless its mark is newer already:
+    offers outside the run's window are older than the mark.
+    """
+    times = run_times(pages)
+    created = parse_instant("dateCreation")
+    dated = offer_elements(pages).select("run_id", created.alias("created")).join(times, "run_id")
+    newest = dated.where(F.col("created") <= F.col("run_time")).groupBy("run_id").agg(F.max("created").alias("newest"))
+    gate = run_gate(pages, keys).select("run_id", (F.col("passed") & (F.col("offers") > 0)).alias("passed"))
+    return gate.join(times, "run_id").join(newest, "run_id", "left")
+
+
+def windowed_offers(pages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Offer elements of many runs, each inside its own window (``run_id``, ``cursor``, ``run_time``)."""
+    created = parse_instant("dateCreation")
+    elements = offer_elements(pages).join(F.broadcast(windows), "run_id")
+    inside = elements.where(in_window(created, F.col("cursor"), F.col("run_time"))).drop("cursor", "run_time")
+    return inside.withColumn(schemas.PARTITION_COLUMN, utc_day(created))
+
+
 def window_report(pages: DataFrame, cursor: dt.datetime | None) -> DataFrame:
     """Per run: offers returned, inside the creation window, before it, after it, undated."""
     elements = offer_elements(pages).join(run_times(pages), "run_id")

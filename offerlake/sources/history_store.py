@@ -13,21 +13,26 @@ is read together with the committed batches.
 
 Batches may add fields or miss some; reads merge the schemas and fill NULLs.
 A batch that changes the type of an existing field is rejected before writing.
+
+Many batches can be written together; each then gets its own commit record, in their order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.sources.tables import history_exists
+from offerlake.sources.tables import history_exists, paths_match, write_text
 
 BATCH_COLUMN = "batch"
 ATTEMPT_COLUMN = "attempt"
+COMMIT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class TypeChangeError(ValueError):
@@ -64,13 +69,14 @@ class HistoryStore:
             return []
         return sorted(r.batch for r in commits.select("batch").distinct().collect())
 
-    def batches(self, batch: int | None = None) -> DataFrame | None:
-        """Rows of every committed batch, or of one; None if there is none."""
+    def batches(self, *only: int) -> DataFrame | None:
+        """Rows of every committed batch, or of ``only`` some; None if they have none."""
         commits = self.commits()
         if commits is None:
             return None
-        if batch is not None:
-            commits = commits.where(F.col("batch") == batch)
+        if only:
+            commits = commits.where(F.col("batch").isin(*only))
+        commits = commits.where("rows > 0")
         written_by = commits.groupBy("batch").agg(F.max("attempt").alias("attempt")).collect()
         if not written_by:
             return None
@@ -157,3 +163,34 @@ class HistoryStore:
         )
         summary.coalesce(1).write.mode("append").json(self.commits_path)
         return summary.first()["rows"]
+
+    def append_all(self, batches: Iterable[int], rows: DataFrame, checks: list[Column], check: Callable[[Row], None]) -> None:
+        """Write ``rows``, which name their batch in a column, and commit ``batches`` one after the other.
+
+        ``check`` gets a batch's ``checks`` (aggregates over its rows) before the batch is committed.
+        If it raises, that batch and those behind it stay invisible.  A batch without rows is
+        committed as well.
+        """
+        from offerlake.functions import parse_instant
+
+        committed = set(self.committed_batches())
+        self.check_types(rows.drop(BATCH_COLUMN))
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        folders = [BATCH_COLUMN, ATTEMPT_COLUMN, schemas.PARTITION_COLUMN]
+        staged = rows.withColumn(ATTEMPT_COLUMN, F.lit(attempt)).hint("rebalance", BATCH_COLUMN, schemas.PARTITION_COLUMN)
+        staged.write.mode("append").partitionBy(*folders).parquet(self.root)
+        summaries = {}
+        written = f"{self.root}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}={attempt}"
+        if paths_match(self.spark, written):
+            stored = self.spark.read.schema(staged.schema).option("basePath", self.root).parquet(written)
+            last = F.date_format(F.max(parse_instant("dateCreation")), COMMIT_INSTANT)
+            per_batch = stored.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows"), last.alias("last_creation"), *checks)
+            summaries = {r[BATCH_COLUMN]: r for r in per_batch.collect()}
+        for batch in batches:
+            if batch in committed:
+                continue
+            record = {"batch": batch, "attempt": attempt, "rows": 0, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+            if summary := summaries.get(batch):
+                check(summary)
+                record |= {"rows": summary["rows"], "last_creation": summary.last_creation}
+            write_text(self.spark, f"{self.commits_path}/{batch}-{attempt}.json", json.dumps(record))

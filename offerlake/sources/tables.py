@@ -87,6 +87,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def paths_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``."""
+    fs, hadoop_path = _file_system(spark, pattern)
+    return bool(fs.globStatus(hadoop_path))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see only once it is complete."""
+    fs, hadoop_path = _file_system(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path.getParent(), f"_{hadoop_path.getName()}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(hidden, hadoop_path):
+        raise FileExistsError(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     fs, hadoop_path = _file_system(spark, path)

@@ -149,3 +149,25 @@ def test_the_first_load_takes_every_offer(spark, tmp_path):
         "undated": None,
         "later": dt.date(2025, 6, 30),
     }
+
+
+def test_many_runs_load_in_few_jobs(spark, tmp_path):
+    """Sixty runs in one load; every fifth is empty, and one brings only offers outside its window."""
+    root = str(tmp_path)
+    first = dt.datetime(2025, 6, 1, 8)
+    runs = {k: [] if k % 5 == 0 else [(f"new-{k}", first + dt.timedelta(hours=8 * k - 1)), ("old", first)] for k in range(60)}
+    runs[7] = [("future", first + dt.timedelta(days=90))]
+    pages = [
+        (k, k, "75", 0, 200, first + dt.timedelta(hours=8 * k), json.dumps({"resultats": [{"id": i, "dateCreation": f"{at:%Y-%m-%dT%H:%M:%SZ}"} for i, at in offers]}))
+        for k, offers in runs.items()
+    ]
+    spark.createDataFrame(pages, schemas.PAGE_SCHEMA).write.parquet(f"{root}/result_pages.parquet")
+    spark.createDataFrame([("75", "Paris")], schemas.SEARCH_KEY_SCHEMA).write.parquet(f"{root}/search_keys.parquet")
+    tracker, group = spark.sparkContext.statusTracker(), "many-runs"
+    spark.sparkContext.setJobGroup(group, group)
+    found = {(r.run_id, r.id) for r in ingest.replay_history(spark, root, store_root=f"{root}/work").collect()}
+    jobs = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {(k, f"new-{k}") for k in runs if k % 5 and k != 7} | {(1, "old")}
+    assert HistoryStore(spark, f"{root}/work/history").committed_batches() == [k for k in runs if k % 5]
+    assert jobs < 60
