@@ -15,7 +15,7 @@ from offerlake import schemas
 from offerlake.jobs import ingest, publish
 from offerlake.plans.build import ModelBuild
 from offerlake.plans.ingest import other_field
-from offerlake.sources import tables
+from offerlake.sources import history_store, tables
 from offerlake.sources.history_store import HistoryStore, TypeChangeError
 from tests.conftest import TABLES, normalize, rows_of, same_rows
 
@@ -171,3 +171,22 @@ def test_many_runs_load_in_few_jobs(spark, tmp_path):
     assert found == {(k, f"new-{k}") for k in runs if k % 5 and k != 7} | {(1, "old")}
     assert HistoryStore(spark, f"{root}/work/history").committed_batches() == [k for k in runs if k % 5]
     assert jobs < 60
+
+
+def test_a_stop_between_runs_keeps_those_before_it(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    _land(spark, root, *[[_offer(name, day)] for day, name in enumerate("ABC", 1)])
+    write, written = history_store.write_text, []
+
+    def stop_at_the_second(*args):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(write(*args))
+
+    monkeypatch.setattr(history_store, "write_text", stop_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.replay_history(spark, root, store_root=f"{root}/work")
+    assert HistoryStore(spark, f"{root}/work/history").committed_batches() == [1]
+    monkeypatch.undo()
+    again = ingest.replay_history(spark, root, store_root=f"{root}/work")
+    assert sorted((r.run_id, r.id) for r in again.collect()) == [(1, "A"), (2, "B"), (3, "C")]
