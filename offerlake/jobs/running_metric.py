@@ -2,7 +2,8 @@
 
 Each applied run is one version of three small logs under the job's folder: the offer versions that
 it made current, its changes to the cube, and the counts that it changed.  The last one is written
-last and marks the run as applied, so a job that stopped in between applies the run again.
+last and marks the run as applied, so a job that stopped in between applies the run again.  Runs that
+wait together are written together, so that the number of runs hardly matters.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.jobs.common import parse_as_of
-from offerlake.jobs.ingest import load_run, run_order
+from offerlake.jobs.ingest import groups_of_runs, load_runs, run_order
 from offerlake.plans import increments
 from offerlake.plans.models import calendar_end, dense_region_days, stage_postal_codes
 from offerlake.session import configure, scratch_dir
 from offerlake.sources import tables
-from offerlake.sources.history_store import HistoryStore
+from offerlake.sources.history_store import BATCH_COLUMN, HistoryStore, TypeChangeError
 from offerlake.streaming.versioned import VersionedTable
 
 # The history before the first run.
@@ -35,33 +36,48 @@ class RunningMetric:
         self.versions, self.cube, self.counts = (VersionedTable(spark, f"{work}/{name}") for name in ("versions", "cube", "counts"))
         self.rejected: set[int] = set()
         if BASE not in self.counts.versions():
-            self._apply(tables.offer_history(spark, root), BASE)
-
-    def _apply(self, rows: DataFrame, run: int) -> None:
-        """Bring versions, cube and counts up to date with the history rows of one run."""
-        candidates = increments.best_versions(rows)
-        replaced = self.versions.write(increments.replacements(candidates, self.versions.log(without=run)), run)
-        changes = self.cube.write(increments.cube_changes(replaced, self.postal, self.last), run)
-        changed = increments.count_changes(self.cube.log(without=run), changes)
-        earlier = self.counts.log(without=run)
-        if earlier is None:
-            counts = changed.select("date", "region_name", F.lit(0).cast("long").alias("before"), F.col("change").alias("after"))
-        else:
-            before = earlier.groupBy("date", "region_name").agg(F.sum(F.col("after") - F.col("before")).alias("before"))
-            counts = changed.join(before, ["date", "region_name"], "left").na.fill(0, ["before"])
-            counts = counts.select("date", "region_name", "before", (F.col("before") + F.col("change")).alias("after"))
-        self.counts.write(counts, run)
+            self._apply(tables.offer_history(spark, root).withColumn(BATCH_COLUMN, F.lit(BASE)), [BASE])
+
+    def _apply(self, rows: DataFrame, runs: list[int]) -> None:
+        """Bring versions, cube and counts up to date with the history rows of ``runs``, which name their ``batch``."""
+        order = F.broadcast(self.store.spark.createDataFrame(list(enumerate(runs)), "step int, version long"))
+
+        def log(table: VersionedTable, changes: DataFrame) -> DataFrame:
+            return table.write(changes.join(order, "step").drop("step"), runs).join(order, "version").drop("version")
+
+        stepped = rows.join(order.withColumnRenamed("version", BATCH_COLUMN), BATCH_COLUMN)
+        replaced = log(self.versions, increments.replacements(increments.best_versions(stepped), self.versions.log(without=runs)))
+        changes = log(self.cube, increments.cube_changes(replaced, self.postal, self.last))
+        counts = increments.count_changes(self.cube.log(without=runs), changes)
+        self.counts.write(counts.join(order, "step").drop("step"), runs)
 
     def applied_runs(self) -> set[int]:
         return set(self.counts.versions()) - {BASE}
 
     def apply_run(self, pages: DataFrame, run: int) -> None:
         """Load a run through its gate and creation window, and count it; a rejected run changes nothing."""
-        load_run(self.store, pages, self.keys, run)
-        if run in self.store.committed_batches():
-            self._apply(self.store.batches(run), run)
-        else:
-            self.rejected.add(run)
+        self.apply_runs(pages, [run])
+
+    def apply_runs(self, pages: DataFrame, runs: list[int]) -> None:
+        """Apply ``runs`` in this order.  If one of them cannot be loaded, those before it are applied."""
+        for group in groups_of_runs(runs):
+            try:
+                load_runs(self.store, pages, self.keys, group)
+            except TypeChangeError:
+                self._apply_loaded(group)
+                raise
+            self._apply_loaded(group)
+
+    def _apply_loaded(self, runs: list[int]) -> None:
+        committed = set(self.store.committed_batches())
+        loaded = [run for run in runs if run in committed]
+        self.rejected |= set(runs) - committed
+        if not loaded:
+            return
+        rows = self.store.batches(*loaded)
+        if rows is None:
+            rows = self.store.read(with_batch=True).limit(0)
+        self._apply(rows, loaded)
 
     def changes(self) -> DataFrame:
         """(``run_id``, ``date``, ``region_name``, ``before``, ``after``) of every applied run."""
@@ -83,7 +99,5 @@ def run_changes(spark: SparkSession, root: str, as_of: dt.datetime | str | None
     running = RunningMetric(spark, root, work or scratch_dir(spark, "running-metric"), as_of)
     pages = tables.result_pages(spark, root)
     applied = running.applied_runs()
-    for run in run_order(pages):
-        if run not in applied:
-            running.apply_run(pages, run)
+    running.apply_runs(pages, [run for run in run_order(pages) if run not in applied])
     return running.changes()

@@ -8,6 +8,8 @@ own, so nothing is ever replaced or removed, and a restarted stream converges to
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,7 @@ class VersionedTable:
         commits = self.spark.read.schema("version long, folder string").json(self.commits)
         return sorted(r.version for r in commits.select("version").distinct().collect())
 
-    def log(self, without: int | None = None) -> DataFrame | None:
+    def log(self, without: Collection[int] = ()) -> DataFrame | None:
         """Rows of all versions (but ``without``) together, with their ``version``; None if there are none.
 
         For tables whose versions hold changes instead of whole contents.
@@ -50,11 +52,17 @@ class VersionedTable:
             return None
         commits = self.spark.read.schema("version long, folder string").json(self.commits)
         last = commits.groupBy("version").agg(F.max("folder").alias("folder")).collect()
-        parts = [
-            self.spark.read.parquet(f"{self.root}/{r.folder}").withColumn("version", F.lit(r.version).cast("long"))
-            for r in last
-            if r.version != without
-        ]
+        folders = defaultdict(list)
+        for r in last:
+            if r.version not in without:
+                folders[r.folder].append(r.version)
+        parts = []
+        for folder, versions in folders.items():
+            rows = self.staged(folder)
+            if "version" in rows.columns:
+                parts.append(rows.where(F.col("version").isin(versions)))
+            else:
+                parts.append(rows.withColumn("version", F.lit(versions[0]).cast("long")))
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def stage(self, df: DataFrame) -> str:
@@ -66,16 +74,21 @@ class VersionedTable:
     def staged(self, folder: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{folder}")
 
-    def commit(self, folder: str, version: int | None = None) -> DataFrame:
-        """Make a staged folder a version, by default the one after the latest; returns its rows."""
+    def commit(self, folder: str, version: int | Collection[int] | None = None) -> DataFrame:
+        """Make a staged folder a version, by default the one after the latest; returns its rows.
+
+        A folder may also hold several versions of a log, whose rows then name theirs in ``version``.
+        They are committed together.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
-        record.write.mode("append").json(self.commits)
+        versions = [version] if isinstance(version, int) else version
+        record = self.spark.range(1).select(F.explode(F.lit(list(versions)).cast("array<long>")).alias("version"), F.lit(folder).alias("folder"))
+        record.coalesce(1).write.mode("append").json(self.commits)
         return self.staged(folder)
 
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+    def write(self, df: DataFrame, version: int | Collection[int] | None = None) -> DataFrame:
         """Write and commit ``df``; returns what was written."""
         return self.commit(self.stage(df), version)
 
