@@ -10,6 +10,7 @@ another trigger.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,14 +233,12 @@ def region_daily_metric(
         finished = status.where(F.col("complete") | F.col("failed")).join(running.keys, "departement", "left_semi")
         keys_done = {r.run_id: r["count"] for r in finished.groupBy("run_id").count().collect()}
         expected = running.keys.count()
-        for run in run_order(pages):
-            if keys_done.get(run) == expected:
-                running.apply_run(pages, run)
-            elif wait:
-                break
+        runs = run_order(pages)
+        select = takewhile if wait else filter
+        running.apply_runs(pages, list(select(lambda run: keys_done.get(run) == expected, runs)))
 
     def land(batch: DataFrame, _: int) -> None:
-        batch.write.mode("append").partitionBy("run_id").parquet(landed)
+        batch.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(landed)
         apply_runs(wait=True)
 
     stream = state.unique_requests(landed_pages(spark, _landing(root, landing), max_files_per_trigger))
