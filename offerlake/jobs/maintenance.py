@@ -12,42 +12,42 @@ from offerlake.sources import tables
 
 KEY = schemas.PARTITION_COLUMN
 OUTPUT = ["id", "dateCreation", "dateActualisation", schemas.SEARCH_KEY_COLUMN, KEY, "copies"]
+# Days with more rows are rewritten in several parts.
+PART_ROWS = 200_000
 
 
 def partitions_with_repeats(history: DataFrame) -> DataFrame:
-    """Partitions holding at least one exact repeated row.
+    """Partitions holding at least one exact repeated row, and in how many parts to rewrite each.
 
     Found by counting distinct 128-bit row digests, so only 16 bytes per row
     are shuffled.  A digest collision could only make a partition look
     repeated (it is then rewritten exactly, harmlessly); a real repeat is
     never missed.
     """
-    digests = history.select(KEY, row_digest(history).alias("digest"))
+    digests = history.select(KEY, row_digest(history).alias("digest")).groupBy(KEY, "digest").agg(F.count(F.lit(1)).alias("n"))
     return (
         digests.groupBy(KEY)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("digest").alias("distinct_rows"))
-        .where(F.col("rows") > F.col("distinct_rows"))
-        .select(KEY)
+        .agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
+        .where("most > 1")
+        .select(KEY, F.ceil(F.col("rows") / PART_ROWS).alias("parts"))
     )
 
 
-def distinct_versions(history: DataFrame, affected: DataFrame) -> DataFrame:
-    """Every distinct row with its number of copies; only affected partitions are grouped."""
-    columns = history.columns
-    repeated = history.join(affected, KEY, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    clean = history.join(affected, KEY, "left_anti").withColumn("copies", F.lit(1).cast("long"))
-    return clean.unionByName(repeated)
-
-
 def rewrite_history(history: DataFrame, target: str, affected: DataFrame) -> None:
     """Write the ``affected`` partitions without their exact repeats to the new folder ``target``.
 
     No other partition is read or written, and the given history is left alone.  The folder's
     partitions appear together when the write is complete; :func:`with_rewritten` reads them in
-    place of the old ones.
+    place of the old ones.  Beside the fields of the history, its files hold each row's number of
+    ``copies``.
+
+    Whole rows are shuffled once: equal rows meet in one part of their day, which is also how the
+    files are written.
     """
-    repeated = history.join(affected, KEY, "left_semi").select(history.columns)
-    repeated.distinct().hint("rebalance", KEY).write.partitionBy(KEY).parquet(target)
+    part = F.pmod(row_digest(history)["h1"], F.col("parts")).alias("part")
+    rows = history.join(F.broadcast(affected), KEY).select(*history.columns, part).repartition(KEY, "part")
+    distinct = rows.groupBy(*history.columns, "part").agg(F.count(F.lit(1)).alias("copies")).drop("part")
+    distinct.write.partitionBy(KEY).parquet(target)
 
 
 def with_rewritten(history: DataFrame, target: str) -> DataFrame:
@@ -67,8 +67,11 @@ def rewrite_without_repeats(spark: SparkSession, root: str, target: str | None =
     source = tables.offer_history(spark, root)
     partitions_with_repeats(source).write.parquet(f"{work}/affected")
     affected = spark.read.parquet(f"{work}/affected")
-    rewrite_history(source, target or f"{work}/history", affected)
-    return distinct_versions(source, affected).select(*OUTPUT)
+    target = target or f"{work}/history"
+    rewrite_history(source, target, affected)
+    clean = source.join(F.broadcast(affected), KEY, "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    schema = source.select(*OUTPUT[:-1]).schema.add("copies", "long")
+    return clean.select(*OUTPUT).unionByName(spark.read.schema(schema).parquet(target).select(*OUTPUT))
 
 
 HISTORY_DEDUP_REWRITE_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from offerlake.jobs import maintenance
 from offerlake.jobs.maintenance import partitions_with_repeats, rewrite_history, with_rewritten
 
 
@@ -35,3 +36,16 @@ def test_only_partitions_with_repeats_are_rewritten(spark):
     assert after.schema == history.schema
     untouched = [f for f in after.inputFiles() if "date_creation=2024-01-02" in f]
     assert untouched and all("/history/" in f for f in untouched)
+
+
+def test_whole_rows_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """A day in several parts: repeats still meet, and the plan deals whole rows a single time."""
+    monkeypatch.setattr(maintenance, "PART_ROWS", 10)
+    day = dt.date(2024, 1, 1)
+    rows = [(f"id{k % 60}", None, None, "75", [f"text {k % 60}"], day) for k in range(100)]
+    fields = "id string, dateCreation string, dateActualisation string, departement_recherche string, texts array<string>, date_creation date"
+    spark.createDataFrame(rows, fields).write.parquet(f"{tmp_path}/offer_history.parquet")
+    found = maintenance.rewrite_without_repeats(spark, str(tmp_path), f"{tmp_path}/rewritten")
+    assert {r.id: r.copies for r in found.collect()} == {f"id{k}": 2 if k < 40 else 1 for k in range(60)}
+    assert found.count() == 60
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
