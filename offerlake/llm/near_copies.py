@@ -11,6 +11,8 @@
    posterior probability of reaching the threshold falls below a tolerance.
 5. The others are checked exactly on their whole texts; verified pairs are links, and linked texts
    form classes.
+6. Similar texts are always of one class, so the links of each text are counted there, among all
+   texts of its class.  Large classes are compared tile by tile; only counts leave a tile.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ CROWDED = 16
 COUNT_BITS = 20
 # Shingles of texts that recur in the exact check are kept up to this size.
 KEPT_BYTES = 32 << 20
+# A class is cut into tiles of about so many texts and characters; common shingles are counted in steps.
+TILE_TEXTS, TILE_CHARS = 1024, 4 << 20
+COUNTED_SHINGLES = 4096
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -315,13 +320,74 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
+def _shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, sorted by shingle, and the number of the text of each."""
+    shingles, owner = shingles_of(*words_of(texts))
+    order = np.lexsort([owner, shingles])
+    shingles, owner = shingles[order], owner[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    return shingles[new], owner[new]
+
+
+def similar(left: list[str], right: list[str], threshold: float) -> np.ndarray:
+    """For every text of ``left`` and every one of ``right``: whether their similarity reaches the threshold."""
+    (a, of_a), (b, of_b) = _shingle_sets(left), _shingle_sets(right)
+    shared = np.intersect1d(a, b)
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, len(shared), COUNTED_SHINGLES):
+        some = shared[start : start + COUNTED_SHINGLES]
+        has = []
+        for shingles, owner, n in ((a, of_a, len(left)), (b, of_b, len(right))):
+            part = slice(np.searchsorted(shingles, some[0]), np.searchsorted(shingles, some[-1], side="right"))
+            place = np.searchsorted(some, shingles[part])
+            known = some[place] == shingles[part]
+            table = np.zeros((n, len(some)), dtype=np.float32)
+            table[owner[part][known], place[known]] = 1
+            has.append(table)
+        common += has[0] @ has[1].T
+    sizes = np.bincount(of_a, minlength=len(left))[:, None] + np.bincount(of_b, minlength=len(right))
+    return common / np.maximum(sizes - common.astype(np.float64), 1) >= threshold
+
+
+def _link_counts(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """(``doc_id``, ``all_links``): the similar texts of each one of ``members`` (``doc_id``, ``component``).
+
+    Classes of two are left out, as their only link is known.
+    """
+
+    def count(tiles: pd.DataFrame) -> pd.DataFrame:
+        tiles = tiles.sort_values("doc_id")
+        left, right = (tiles[tiles["tile"] == tiles[side].iloc[0]] for side in ("low", "high"))
+        found = similar(left["text"].tolist(), right["text"].tolist(), threshold)
+        # Versions that share an id count as one text.
+        (ids, first), (others, first_other) = (np.unique(side["doc_id"], return_index=True) for side in (left, right))
+        found = np.logical_or.reduceat(np.logical_or.reduceat(found, first, axis=0), first_other, axis=1)
+        if left["tile"].iloc[0] == right["tile"].iloc[0]:
+            np.fill_diagonal(found, False)
+            return pd.DataFrame({"doc_id": ids, "n": found.sum(1)})
+        return pd.DataFrame({"doc_id": np.concatenate([ids, others]), "n": np.concatenate([found.sum(1), found.sum(0)])})
+
+    large = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 2").select("component")
+    texts = written(docs.join(members.join(large, "component"), "doc_id").select("doc_id", "component", "text"), "class-texts")
+    tiles = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_TEXTS), F.ceil(F.sum(F.length("text")) / TILE_CHARS))
+    dealt = texts.join(texts.groupBy("component").agg(tiles.alias("tiles")), "component")
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
+    met = met.select("component", "doc_id", "text", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    # A tile may have got no text, so one side of a meeting can be missing.
+    counts = met.groupBy("component", "low", "high").applyInPandas(
+        lambda tiles: count(tiles) if {tiles["low"].iloc[0], tiles["high"].iloc[0]} <= set(tiles["tile"]) else pd.DataFrame({"doc_id": [], "n": []}),
+        "doc_id long, n long",
+    )
+    return counts.groupBy("doc_id").agg(F.sum("n").alias("all_links"))
+
+
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, crowded: int = CROWDED) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``class_id``, ``n_links``.
 
     ``class_id`` is the smallest id of all texts that verified links connect.  ``n_links`` counts
-    a text's verified links to other texts and its copies with the same words.  Copies are counted
-    but not paired, and in buckets of more than ``crowded`` texts those that are connected already
-    are not checked again, so there a text may be similar to more texts than it has links.
+    the other texts of the class that are similar enough, and the copies with the same words.
     Rows that share an id count as one text with several versions.  A text without words or with
     a null id is linked to nothing and keeps its own id as class.
     """
@@ -339,6 +405,9 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, crowded: int = CR
     versions = versions.select("doc_id", "text_id", "copies")
     linked = components(links.union(versions.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))))
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
+    members = texts.select("doc_id").distinct().join(linked.withColumnRenamed("node", "doc_id"), "doc_id")
+    counted = _link_counts(members, known, threshold).withColumnRenamed("doc_id", "text_id")
+    degree = degree.join(counted, "text_id", "left").select("text_id", F.coalesce("all_links", "links").alias("links"))
     per_doc = (
         versions.join(degree, "text_id", "left")
         .groupBy("doc_id")

@@ -116,6 +116,21 @@ def test_near_copies_among_texts_of_one_template(spark, crowded):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {k: (k - k % 2, 1) for k in texts}
 
 
+@pytest.mark.parametrize("tile", [1024, 20])
+def test_every_link_of_a_large_class_is_counted(spark, monkeypatch, tile):
+    """Texts with one to four edits of one sentence: some pairs are similar enough, others are not."""
+    monkeypatch.setattr(near, "TILE_TEXTS", tile)
+    r, texts = random.Random(3), {}
+    for k in range(70):
+        w = sentence(100, 90).split()
+        for _ in range(1 + k % 4):
+            w[r.randrange(90)] = f"edit{k}"
+        texts[k] = " ".join(w)
+    pairs = similar_pairs(texts)
+    found = near.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == {k: sum(k in pair for pair in pairs) for k in texts}
+
+
 def test_near_copies_of_odd_rows(odd_docs):
     rows = near.near_copies(odd_docs).collect()
     assert len(rows) == odd_docs.count()
