@@ -114,7 +114,8 @@ def load_runs(store: HistoryStore, pages: DataFrame, keys: DataFrame, runs: list
             last = max((m for m in (last, marks[run].newest) if m is not None), default=None)
     if not windows:
         return
-    accepted = plan.windowed_offers(pages, store.spark.createDataFrame(windows, "run_id long, cursor timestamp, run_time timestamp"))
+    passed = pages.where(F.col("run_id").isin(*[run for run, *_ in windows]))
+    accepted = plan.windowed_offers(passed, store.spark.createDataFrame(windows, "run_id long, cursor timestamp, run_time timestamp"))
     decoded = plan.decode_offers(accepted)
     rows = decoded.select(F.col("run_id").alias(BATCH_COLUMN), *history_rows(decoded).columns)
     store.append_all([run for run, *_ in windows], rows, plan.type_counts(), lambda r: _check_declared_types(r[BATCH_COLUMN], r.asDict()))

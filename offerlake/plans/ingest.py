@@ -27,6 +27,8 @@ FIRST_FAILED_STATUS = 400
 OK_STATUSES = (200, 206)
 
 _ENVELOPE = T.StructType([T.StructField("resultats", T.ArrayType(T.StringType()), True)])
+_HEAD = T.StructType([T.StructField(n, T.StringType(), True) for n in ("id", "dateCreation", "dateActualisation")])
+_CREATION = T.StructType([_HEAD["dateCreation"]])
 
 
 def landed_requests(pages: DataFrame) -> DataFrame:
@@ -68,15 +70,20 @@ def scanned(pages: DataFrame) -> DataFrame:
 
 
 def key_stats(pages: DataFrame) -> DataFrame:
-    """Per landed (run, key): whether any request failed, and the offers its scan read.
+    """Per landed (run, key): whether any request failed, and the offers its scan read."""
+    return _stats_per_key(decode(pages))
 
-    One pass: requests are deduplicated, classified and scanned with a window
-    on (run, key), and the aggregate reuses that partitioning.
+
+def _stats_per_key(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Per landed (run, key) of decoded pages: failure, offers read and ``more`` aggregates.
+
+    Offers and bodies are left behind before the requests are deduplicated, so only a few numbers per page are shuffled.
     """
-    marked = _with_scan_flag(decode(landed_requests(pages)))
+    marked = _with_scan_flag(landed_requests(decoded.drop("body", "offers")))
     return marked.groupBy("run_id", "departement").agg(
         F.max(F.col("failed").cast("int")).alias("any_failed"),
         F.sum(F.when(F.col("read"), F.col("offer_count")).otherwise(F.lit(0))).cast("long").alias("offers"),
+        *more,
     )
 
 
@@ -94,11 +101,7 @@ def offer_elements(pages: DataFrame) -> DataFrame:
         "range_start",
         F.explode("offers").alias("offer"),
     )
-    head = F.from_json(
-        F.col("offer"),
-        T.StructType([T.StructField(n, T.StringType(), True) for n in ("id", "dateCreation", "dateActualisation")]),
-    )
-    return elements.withColumn("__head", head).select(
+    return elements.withColumn("__head", F.from_json("offer", _HEAD)).select(
         "*",
         F.col("__head.id").alias("id"),
         F.col("__head.dateCreation").alias("dateCreation"),
@@ -147,12 +150,18 @@ def run_gate(
     fails nor rescues a run.  ``capped_keys`` counts expected keys whose scan
     reached the offer cap.  A run without offers fails unless ``allow_empty``.
     """
+    return _gate_of(key_stats(pages), keys, max_failed_ratio, allow_empty)
+
+
+def _gate_of(stats: DataFrame, keys: DataFrame, max_failed_ratio: float, allow_empty: bool, **more: Column) -> DataFrame:
+    """The gate from the statistics per run and key, with ``more`` aggregates per run."""
     expected = keys.select(F.count(F.lit(1))).scalar()
     listed = F.array_contains(_key_list(keys), F.col("departement"))
-    per_run = key_stats(pages).groupBy("run_id").agg(
+    per_run = stats.groupBy("run_id").agg(
         F.count_if(listed & (F.col("any_failed") == 0)).alias("clean_keys"),
         F.count_if(listed & (F.col("offers") >= OFFER_CAP)).alias("capped_keys"),
         F.sum("offers").cast("long").alias("offers"),
+        *[value.alias(name) for name, value in more.items()],
     )
     failed = (expected - F.col("clean_keys")).cast("long")
     ratio = (failed / expected).cast("double")
@@ -164,6 +173,7 @@ def run_gate(
         "offers",
         ((ratio <= F.lit(max_failed_ratio)) & ((F.col("offers") > 0) | F.lit(allow_empty))).alias("passed"),
         F.col("capped_keys").cast("long").alias("capped_keys"),
+        *more,
     )
 
 
@@ -210,12 +220,16 @@ def run_marks(pages: DataFrame, keys: DataFrame) -> DataFrame:
     A history that takes the run in has that creation as its mark, unless its mark is newer already:
     offers outside the run's window are older than the mark.
     """
-    times = run_times(pages)
-    created = parse_instant("dateCreation")
-    dated = offer_elements(pages).select("run_id", created.alias("created")).join(times, "run_id")
-    newest = dated.where(F.col("created") <= F.col("run_time")).groupBy("run_id").agg(F.max("created").alias("newest"))
-    gate = run_gate(pages, keys).select("run_id", (F.col("passed") & (F.col("offers") > 0)).alias("passed"))
-    return gate.join(times, "run_id").join(newest, "run_id", "left")
+    decoded = decode(pages.join(F.broadcast(run_times(pages)), "run_id"))
+    created = F.transform("offers", lambda offer: parse_instant(F.from_json(offer, _CREATION)["dateCreation"]))
+    newest = F.array_max(F.filter(created, lambda at: at <= F.col("run_time")))
+    stats = _stats_per_key(
+        decoded.withColumn("newest", F.when(F.col("ok"), newest)),
+        F.max(F.when(F.col("read"), F.col("newest"))).alias("newest"),
+        F.max("run_time").alias("run_time"),
+    )
+    gate = _gate_of(stats, keys, 0.0, False, run_time=F.max("run_time"), newest=F.max("newest"))
+    return gate.select("run_id", "passed", "run_time", "newest")
 
 
 def windowed_offers(pages: DataFrame, windows: DataFrame) -> DataFrame:
@@ -278,20 +292,18 @@ TYPED_FIELDS = _typed_fields(schemas.OFFER_SCHEMA)
 
 def _left_over(values: Column, parsed: Column, schema: T.StructType) -> Column:
     """Entries of ``values`` (name to VARIANT) that ``parsed`` lacks: undeclared fields and unreadable values."""
-    unread = [
-        F.when(parsed[f.name].isNull() & values[f.name].isNotNull() & ~F.is_variant_null(values[f.name]), F.lit(f.name))
-        for f in schema.fields
-        if not isinstance(f.dataType, T.StringType)
-    ]
-    read = F.array_except(F.array(*[F.lit(f.name) for f in schema.fields]), F.array_compact(F.array(F.lit(None).cast("string"), *unread)))
-    own = F.map_filter(values, lambda name, _: ~F.array_contains(read, name))
-    inner = []
+    undeclared = F.map_filter(values, lambda name, _: ~name.isin(*schema.names))
+    rest = []
     for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            continue
+        value, read = values[f.name], parsed[f.name].isNotNull()
+        entry = F.when(~read & value.isNotNull() & ~F.is_variant_null(value), F.struct(F.lit(f.name), value))
         if isinstance(f.dataType, T.StructType):
-            nested = F.try_variant_get(values[f.name], "$", "map<string,variant>")
-            rest = _left_over(nested, parsed[f.name], f.dataType)
-            inner.append(F.when(parsed[f.name].isNotNull() & (F.size(rest) > 0), F.struct(F.lit(f.name), F.to_variant_object(rest))))
-    return F.map_concat(own, F.map_from_entries(F.array_compact(F.array(*inner)))) if inner else own
+            inner = _left_over(F.try_variant_get(value, "$", "map<string,variant>"), parsed[f.name], f.dataType)
+            entry = F.when(read & (F.size(inner) > 0), F.struct(F.lit(f.name), F.to_variant_object(inner))).otherwise(entry)
+        rest.append(entry)
+    return F.map_concat(undeclared, F.map_from_entries(F.array_compact(F.array(*rest)))) if rest else undeclared
 
 
 def decode_offers(elements: DataFrame) -> DataFrame:
@@ -306,8 +318,8 @@ def decode_offers(elements: DataFrame) -> DataFrame:
     decoded = elements.select(
         "*", F.from_json("offer", schema).alias("__offer"), F.from_json("offer", "map<string,variant>").alias("__values")
     )
-    rest = _left_over(F.col("__values"), F.col("__offer"), schema)
-    decoded = decoded.withColumn(schemas.OTHER_FIELDS, F.when(F.size(rest) > 0, F.to_variant_object(rest)))
+    decoded = decoded.withColumn("__rest", _left_over(F.col("__values"), F.col("__offer"), schema))
+    decoded = decoded.withColumn(schemas.OTHER_FIELDS, F.when(F.size("__rest") > 0, F.to_variant_object("__rest")))
     names = {f.name for f in schema.fields}
     page_columns = [c for c in elements.columns if c not in names | {"offer"}]
     return decoded.select(*page_columns, *[F.col(f"__offer.{name}").alias(name) for name in schema.names], schemas.OTHER_FIELDS)

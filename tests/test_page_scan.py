@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.plans import ingest
+from offerlake.sources import tables
 
 AT = dt.datetime(2025, 6, 1, 8, 0, 0)
 
@@ -80,3 +84,20 @@ def test_gate(spark, rows, passed):
 def test_empty_run_may_be_allowed(spark):
     pages = _pages(spark, [(1, "01", 0, 204, None), (1, "02", 0, 204, None)])
     assert ingest.run_gate(pages, _keys(spark, "01", "02"), allow_empty=True).first().passed
+
+
+def test_an_offer_with_very_many_undeclared_fields_is_read_quickly(spark):
+    """Each field is looked at once, not compared with all the others."""
+    extra = {f"champ{k}": k for k in range(20_000)}
+    offers = spark.createDataFrame([(json.dumps({"id": "A", "nombrePostes": 2, **extra}),)], "offer string")
+    start = time.monotonic()
+    (row,) = ingest.decode_offers(offers).select("id", "nombrePostes", F.to_json(schemas.OTHER_FIELDS).alias("rest")).collect()
+    assert (row.id, row.nombrePostes, json.loads(row.rest)) == ("A", 2, extra)
+    assert time.monotonic() - start < 15
+
+
+def test_the_gate_shuffles_no_page_bodies(spark, small):
+    pages, keys = tables.result_pages(spark, small), tables.search_keys(spark, small)
+    for gate in (ingest.run_gate(pages, keys), ingest.run_marks(pages, keys)):
+        plan = gate._jdf.queryExecution().executedPlan().toString()
+        assert "first(offer_count" in plan and "first(body" not in plan and "first(offers" not in plan
